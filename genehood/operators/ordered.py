@@ -91,7 +91,7 @@ def neighbor_values(
 
 def dense_positions(
     df: DataFrame,
-    order: Sequence[str],
+    order: Sequence[str | Column],
     out: str = "position",
     block_keys: Sequence[str] | None = None,
 ) -> DataFrame:

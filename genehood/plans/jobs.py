@@ -170,7 +170,10 @@ def genomic_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rows numbered in genomic order for export."""
     kept = Analysis(spark, tables_dir).kept
     blocked = kept.withColumn("_blk", F.floor(F.col("protein_id") / F.lit(neighbors.ORDINAL_BLOCK)))
-    order = ["genome", "scaffold", *schemas.ROW_ORDER]
+    # Repeated rows of one gene and model come in window order: the first copy
+    # carries the gap to the previous gene, later copies sit at distance 0.
+    order = ["genome", "scaffold", *schemas.ROW_ORDER,
+             F.col("upstream_dist").desc(), F.col("downstream_dist").asc()]
     numbered = dense_positions(blocked, order, "position", ["genome", "scaffold", "_blk"])
     return numbered.select(*schemas.SUMMARY_COLUMNS, "position")
 
