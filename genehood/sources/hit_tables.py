@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,41 +20,33 @@ from genehood.sources.tsv import partition_value, read_named_tsv, write_tsv
 
 N_FIELDS = 19
 
-_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_INTEGER = r"[+-]?[0-9]+"
 
-
-def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """The field cast to ``dtype`` and whether it is a well-formed number of that type."""
-    if isinstance(dtype, T.DoubleType):
-        value = field.try_cast("double")
-        ok = field.rlike(_DOUBLE_TEXT) & value.isNotNull()
-    elif isinstance(dtype, T.IntegerType):
-        value = field.try_cast("int")
-        ok = field.rlike(_INT_TEXT) & value.isNotNull()
-    else:
-        return field, F.lit(True)
-    return value, F.coalesce(ok, F.lit(False))
+# A well-formed hit line: four names, seven numbers, seven integers, then a
+# non-empty description, separated by white-space runs.  Matching the whole line
+# once is far cheaper than checking 19 split fields one by one.
+HIT_LINE = (r"^\s*" + r"\S+\s+" * 4 + (_NUMBER + r"\s+") * 7 + (_INTEGER + r"\s+") * 7 + r"\S")
 
 
 def split_hit_lines(lines: DataFrame) -> DataFrame:
     """Every non-comment, non-blank line with its fields and whether it parses.
 
-    Returns ``path, line_no, line, n_fields, ok`` and the 19 typed columns.
+    Returns ``path, line_no, line, n_fields, ok`` and the 19 typed columns.  A
+    line is well formed when it has 19 fields with numbers where numbers are
+    due, and its integers fit in 32 bits.
     """
     body = lines.filter(~F.col("line").startswith("#") & ~is_blank(F.col("line")))
     fields = F.split(strip_ws(F.col("line")), r"\s+", N_FIELDS)
-    parsed = body.select("path", "line_no", "line", fields.alias("_f"))
-    cols, checks = [], [F.size("_f") == N_FIELDS]
+    fits = F.forall(F.slice(fields, 12, 7), lambda x: x.try_cast("int").isNotNull())
+    parsed = body.select("path", "line_no", "line", fields.alias("_f"),
+                         (F.col("line").rlike(HIT_LINE) & fits).alias("ok"))
+    cols = []
     for i, (name, dtype) in enumerate(zip(schemas.HIT_COLUMNS, schemas.HIT_TYPES)):
-        value, ok = _typed(F.get("_f", i), dtype)
-        cols.append(value.alias(name))
-        checks.append(ok)
-    ok_all = checks[0]
-    for c in checks[1:]:
-        ok_all = ok_all & c
+        value = F.get("_f", i)
+        cols.append((value if isinstance(dtype, T.StringType) else value.try_cast(dtype)).alias(name))
     return parsed.select("path", "line_no", "line", F.size("_f").cast("int").alias("n_fields"),
-                         F.coalesce(ok_all, F.lit(False)).alias("ok"), *cols)
+                         F.coalesce("ok", F.lit(False)).alias("ok"), *cols)
 
 
 def parse_hit_lines(lines: DataFrame) -> DataFrame:
