@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from genehood import schemas
 
-_ORDER_KEY = F.struct(*[F.col(c) for c in schemas.ROW_ORDER])
+
+def _order_key() -> F.Column:
+    return F.struct(*[F.col(c) for c in schemas.ROW_ORDER])
 
 
 def scaffold_spans(summary: DataFrame) -> DataFrame:
@@ -23,8 +25,8 @@ def scaffold_spans(summary: DataFrame) -> DataFrame:
     span early.  One span per scaffold however many clusters it holds.
     """
     return (summary.groupBy("genome", "scaffold")
-                   .agg(F.min_by("start_bp", _ORDER_KEY).alias("span_start"),
-                        F.max_by("end_bp", _ORDER_KEY).alias("span_end"))
+                   .agg(F.min_by("start_bp", _order_key()).alias("span_start"),
+                        F.max_by("end_bp", _order_key()).alias("span_end"))
                    .withColumn("span_length", F.col("span_end") - F.col("span_start") + 1))
 
 
@@ -36,7 +38,7 @@ def genome_scaffold_counts(summary: DataFrame) -> DataFrame:
 def _features(df: DataFrame) -> F.Column:
     feature = F.struct(*[F.col(c).cast(f.dataType).alias(c)
                          for c, f in zip(schemas.FEATURE_FIELDS, schemas.FEATURE.fields)])
-    keyed = F.struct(_ORDER_KEY.alias("k"), feature.alias("f"))
+    keyed = F.struct(_order_key().alias("k"), feature.alias("f"))
     return F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["f"])
 
 
@@ -101,7 +103,7 @@ def gene_order_patterns(summary: DataFrame, anchor_gene: str | None = None) -> D
     Each scaffold's labels, ordered by ordinal, model and label (repeats
     included), are reversed for inverted genomes and joined with '>'.
     """
-    keyed = F.struct(_ORDER_KEY.alias("k"), F.col("gene_name").alias("g"))
+    keyed = F.struct(_order_key().alias("k"), F.col("gene_name").alias("g"))
     per_scaffold = summary.groupBy("genome", "scaffold").agg(
         F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["g"]).alias("_genes"))
     oriented = per_scaffold.join(anchor_orientation(summary, anchor_gene), "genome", "inner")

@@ -39,7 +39,8 @@ def carry_forward_max(
 
     With ``value`` set only on marker rows (record headers, cluster starts) and
     equal to their ``order``, ``out`` names the last marker at or before each
-    row, which assigns every row to the segment it belongs to.
+    row, which assigns every row to the segment it belongs to.  Only rows
+    before the first marker of their block look at earlier blocks.
     """
     keys = list(keys)
     within = (Window.partitionBy(*keys, _BLK).orderBy(order)
@@ -47,14 +48,17 @@ def carry_forward_max(
     tagged = (df.withColumn(_BLK, _block(order, block))
                 .withColumn("_val", value)
                 .withColumn("_local", F.max("_val").over(within)))
+    done = tagged.filter(F.col("_local").isNotNull()).withColumn(out, F.col("_local"))
     before = (Window.partitionBy(*keys).orderBy(_BLK)
               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = (tagged.groupBy(*keys, _BLK).agg(F.max("_val").alias("_bmax"))
                     .withColumn("_carry", F.max("_bmax").over(before))
                     .drop("_bmax"))
-    return (tagged.join(blocks, [*keys, _BLK], "left")
-                  .withColumn(out, F.coalesce("_local", "_carry"))
-                  .drop(_BLK, "_val", "_local", "_carry"))
+    pending = (tagged.filter(F.col("_local").isNull())
+                     .join(blocks, [*keys, _BLK], "left")
+                     .withColumn(out, F.col("_carry"))
+                     .drop("_carry"))
+    return done.unionByName(pending).drop(_BLK, "_val", "_local")
 
 
 def neighbor_values(
@@ -70,6 +74,7 @@ def neighbor_values(
     Rows are ordered within ``keys`` by ``order`` (the first column numeric and
     primary).  Equivalent to ``lag``/``lead`` of ``order[0]`` over
     ``Window.partitionBy(keys).orderBy(order)``, without a per-group task.
+    Only the first and last row of each block look at the neighbouring blocks.
     """
     keys, order = list(keys), list(order)
     primary = order[0]
@@ -77,16 +82,20 @@ def neighbor_values(
     tagged = (df.withColumn(_BLK, _block(primary, block))
                 .withColumn("_lag_row", F.lag(primary).over(w))
                 .withColumn("_lead_row", F.lead(primary).over(w)))
+    inner = F.col("_lag_row").isNotNull() & F.col("_lead_row").isNotNull()
+    done = tagged.filter(inner).withColumns({prev_out: F.col("_lag_row"), next_out: F.col("_lead_row")})
     wb = Window.partitionBy(*keys).orderBy(_BLK)
     blocks = (tagged.groupBy(*keys, _BLK)
                     .agg(F.min(primary).alias("_bmin"), F.max(primary).alias("_bmax"))
                     .withColumn("_lag_edge", F.lag("_bmax").over(wb))
                     .withColumn("_lead_edge", F.lead("_bmin").over(wb))
                     .drop("_bmin", "_bmax"))
-    return (tagged.join(blocks, [*keys, _BLK], "left")
-                  .withColumn(prev_out, F.coalesce("_lag_row", "_lag_edge"))
-                  .withColumn(next_out, F.coalesce("_lead_row", "_lead_edge"))
-                  .drop(_BLK, "_lag_row", "_lead_row", "_lag_edge", "_lead_edge"))
+    edges = (tagged.filter(~inner)
+                   .join(blocks, [*keys, _BLK], "left")
+                   .withColumn(prev_out, F.coalesce("_lag_row", "_lag_edge"))
+                   .withColumn(next_out, F.coalesce("_lead_row", "_lead_edge"))
+                   .drop("_lag_edge", "_lead_edge"))
+    return done.unionByName(edges).drop(_BLK, "_lag_row", "_lead_row")
 
 
 def dense_positions(

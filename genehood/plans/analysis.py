@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from genehood.operators import gene_calls, hits as hit_ops, neighbors
+from genehood.session import materialize
 from genehood.sources import fasta, hit_tables, labels as label_source, models, tables
 
 DEFAULT_THRESHOLD = 2
@@ -86,7 +87,9 @@ class Analysis:
 
     @cached_property
     def annotated(self) -> DataFrame:
-        return hit_ops.annotate_hits(self.projected, self.orfs, self.labels)
+        """Labelled hits with coordinates, computed once: every neighbourhood
+        table reads them, and recomputing them would rescan the protein files."""
+        return materialize(hit_ops.annotate_hits(self.projected, self.orfs, self.labels))
 
     def summary(self, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
         """Distance summary at ``threshold`` (-1: every row, edges NULL)."""
@@ -94,8 +97,9 @@ class Analysis:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Rows kept by the proximity filter at the default threshold of 2 genes."""
-        return self.summary(DEFAULT_THRESHOLD)
+        """Rows kept by the proximity filter at the default threshold of 2 genes,
+        computed once for the layout tables built from them."""
+        return materialize(self.summary(DEFAULT_THRESHOLD))
 
     @cached_property
     def with_distances(self) -> DataFrame:

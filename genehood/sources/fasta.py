@@ -8,8 +8,8 @@ Line tables are read without giving a file to a single task.  Lines are cut
 into blocks of ``line_no``; inside a block each line is tagged with the last
 header at or before it and the lines of each record are concatenated into a
 *fragment*.  Almost every record lies inside one block and is finished there,
-with no further shuffle.  Only the records that cross a block edge (at most
-one per block) are regrouped, from a per-block table of one row per block.
+with no further shuffle or join.  Only the fragments at block edges (at most
+two per block) are regrouped, so the text is shuffled once.
 """
 
 from __future__ import annotations
@@ -34,14 +34,14 @@ def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
                  .filter(F.col("text") != ""))
     is_header = F.col("text").startswith(">")
     within = (Window.partitionBy("path", "_blk").orderBy("line_no")
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tagged = (text.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block)).cast("long"))
                   .withColumn("_start", F.max(F.when(is_header, F.col("line_no"))).over(within)))
 
     # One fragment per (block, record): the record's lines inside this block.
     # A NULL _start marks lines continuing a record begun in an earlier block.
-    fragments = tagged.groupBy("path", "_blk", "_start").agg(
-        F.max(F.when(is_header, F.expr("substring(text, 2)"))).alias("header"),
+    fragments = (tagged.groupBy("path", "_blk", "_start").agg(
+        F.max(F.when(is_header, F.substring("text", 2, 1 << 30))).alias("header"),
         F.array_join(
             F.transform(
                 F.array_sort(F.collect_list(
@@ -49,33 +49,27 @@ def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
                 lambda x: x["text"]),
             "").alias("piece"),
         F.min("line_no").alias("_first"),
-    )
-
-    # Per block: its last record start, and whether it opens with continuation
-    # lines.  A block's last record runs on when the next block opens that way.
-    order = Window.partitionBy("path").orderBy("_blk")
-    blocks = (fragments.groupBy("path", "_blk").agg(
-                  F.max("_start").alias("_last"),
-                  F.max(F.col("_start").isNull().cast("int")).alias("_opens_cont"))
-              .withColumn("_carry", F.max("_last").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-              .withColumn("_runs_on", F.coalesce(F.lead("_opens_cont").over(order), F.lit(0)) == 1)
-              .drop("_opens_cont"))
-
-    placed = (fragments.join(blocks, ["path", "_blk"], "inner")
-                       .withColumn("record_no", F.coalesce("_start", "_carry"))
-                       .withColumn("_spans",
-                                   F.col("_start").isNull()
-                                   | ((F.col("_start") == F.col("_last")) & F.col("_runs_on"))))
-
-    whole = (placed.filter(~F.col("_spans"))
-                   .select("path", "record_no", "header", F.col("piece").alias("sequence")))
-    spanning = (placed.filter(F.col("_spans") & F.col("record_no").isNotNull())
-                      .groupBy("path", "record_no")
-                      .agg(F.max("header").alias("header"),
-                           F.array_join(
-                               F.transform(F.array_sort(F.collect_list(F.struct("_first", "piece"))),
-                                           lambda x: x["piece"]),
-                               "").alias("sequence")))
+    ).withColumn("_last", F.max("_start").over(Window.partitionBy("path", "_blk"))))
+
+    # A record that starts in a block and is not its last one ends inside it.
+    whole = (fragments.filter(F.col("_start") != F.col("_last"))
+                      .select("path", F.col("_start").alias("record_no"), "header",
+                              F.col("piece").alias("sequence")))
+
+    # The rest are at most two fragments per block: the block's last record and
+    # the lines continuing an earlier record.  A continuation belongs to the
+    # last record started before it, in this or an earlier block.
+    edges = fragments.filter(F.col("_start").isNull() | (F.col("_start") == F.col("_last")))
+    earlier = (Window.partitionBy("path").orderBy("_blk", "_first")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spanning = (edges.withColumn("record_no", F.max("_start").over(earlier))
+                     .filter(F.col("record_no").isNotNull())
+                     .groupBy("path", "record_no")
+                     .agg(F.max("header").alias("header"),
+                          F.array_join(
+                              F.transform(F.array_sort(F.collect_list(F.struct("_first", "piece"))),
+                                          lambda x: x["piece"]),
+                              "").alias("sequence")))
     return whole.unionByName(spanning)
 
 
@@ -87,7 +81,7 @@ def header_records(lines: DataFrame) -> DataFrame:
     """
     return (lines.filter(F.col("line").startswith(">"))
                  .select("path", F.col("line_no").alias("record_no"),
-                         F.expr("substring(regexp_replace(line, '\\\\s+$', ''), 2)").alias("header")))
+                         F.substring(rstrip_ws(F.col("line")), 2, 1 << 30).alias("header")))
 
 
 def read_fasta(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -106,7 +100,7 @@ def read_fasta_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                         .alias("path"),
                         F.regexp_replace("value", "^>", "").alias("value")))
     parts = F.split(F.col("value"), "\n")
-    body = F.filter(F.transform(F.slice(parts, 2, 1 << 30), lambda x: F.regexp_replace(x, r"\s+$", "")),
+    body = F.filter(F.transform(F.slice(parts, 2, 1 << 30), rstrip_ws),
                     lambda x: x != "")
     return (raw.filter(F.col("value").rlike(r"\S"))
                .select("path",
