@@ -17,7 +17,7 @@ from genehood.operators import (best, gene_calls, hits as hit_ops, inventory, la
 from genehood.operators.ordered import dense_positions
 from genehood.plans import run as run_plan
 from genehood.plans.analysis import DEFAULT_THRESHOLD, WIDE_THRESHOLD, Analysis
-from genehood.session import fresh_dir
+from genehood.session import fresh_dir, materialize
 from genehood.sources import fasta, hit_tables, orf_tables
 from genehood.sources.tsv import write_tsv
 
@@ -61,9 +61,9 @@ def write_fasta(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Cleaned proteins laid out as FASTA lines per genome (75 letters a line),
     after writing one FASTA text per genome."""
     a = Analysis(spark, tables_dir)
-    lines = fasta.fasta_lines(gene_calls.clean_proteins(a.records, keep_order=True))
-    fasta.write_fasta_files(lines, out_dir or fresh_dir(spark, "fasta"))
-    return lines
+    proteins = gene_calls.clean_proteins(a.records, keep_order=True)
+    fasta.write_fasta_files(proteins, out_dir or fresh_dir(spark, "fasta"))
+    return fasta.fasta_lines(proteins)
 
 
 def merge_model_libraries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,13 +126,14 @@ def trusted_clustered_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The neighbour filter over hits that meet their model's trusted cutoff."""
     a = Analysis(spark, tables_dir)
     trusted = hit_ops.trusted_hits(a.projected, a.catalogue).drop("tc_seq")
-    return neighbors.find_operons(hit_ops.annotate_hits(trusted, a.orfs, a.labels), DEFAULT_THRESHOLD)
+    annotated = materialize(hit_ops.annotate_hits(trusted, a.orfs, a.labels))
+    return neighbors.find_operons(annotated, DEFAULT_THRESHOLD)
 
 
 def single_model_clustered_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The neighbour filter after keeping each gene's best-scoring model only."""
     a = Analysis(spark, tables_dir)
-    return neighbors.find_operons(best.best_hits(a.annotated, "orf"), DEFAULT_THRESHOLD)
+    return neighbors.find_operons(materialize(best.best_hits(a.annotated, "orf")), DEFAULT_THRESHOLD)
 
 
 def hit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,13 +274,9 @@ def cluster_protein_sequences(spark: SparkSession, tables_dir: str, out_dir: str
     """Protein sequences of kept hits, after writing one FASTA file per gene label."""
     a = Analysis(spark, tables_dir)
     seqs = reports.cluster_protein_sequences(a.kept, gene_calls.clean_proteins(a.records))
-    per_gene = seqs.select(
-        F.col("gene_name").alias("genome"),
-        F.concat_ws("|", "genome", "protein", "query_name").alias("protein"),
-        "sequence",
-        F.col("genome").alias("_g"), F.col("protein").alias("_p"), F.col("query_name").alias("_q"))
-    lines = fasta.fasta_lines(per_gene.withColumn("_rank", F.lit(0)), order=("_g", "_p", "_q", "_rank"))
-    fasta.write_fasta_files(lines, out_dir or fresh_dir(spark, "gene-fasta"))
+    named = seqs.withColumn("record_name", F.concat_ws("|", "genome", "protein", "query_name"))
+    fasta.write_fasta_files(named, out_dir or fresh_dir(spark, "gene-fasta"), key="gene_name",
+                            name="record_name", order=("genome", "protein", "query_name"))
     return seqs
 
 

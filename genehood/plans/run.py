@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from genehood import schemas
 from genehood.operators import gene_calls, hits as hit_ops, inventory, layout, neighbors
 from genehood.plans.analysis import Analysis
-from genehood.session import fresh_dir
+from genehood.session import fresh_dir, materialize
 from genehood.sources import fasta, hit_tables, orf_tables
 from genehood.sources.tsv import write_tsv
 
@@ -133,7 +133,7 @@ def run_gene_calls(analysis: Analysis, run: RunLayout) -> DataFrame:
     todo = _pending(spark, run, GENE_CALLS, inventory.file_genomes(analysis.protein_lines, "proteins"))
     orf_tables.write_orf_tables(analysis.orfs.join(todo, "genome", "left_semi"), run.orfs)
     proteins = gene_calls.clean_proteins(analysis.records, keep_order=True).join(todo, "genome", "left_semi")
-    fasta.write_fasta_files(fasta.fasta_lines(proteins), run.proteins, replace_partitions=True)
+    fasta.write_fasta_files(proteins, run.proteins, replace_partitions=True)
     _record_finished(todo, run, GENE_CALLS)
     return todo
 
@@ -184,7 +184,7 @@ def run_summary(analysis: Analysis, run: RunLayout, distance_threshold: int,
     orfs, hits = _stage_orfs(spark, run), _stage_hits(spark, run)
     orf_tables.write_combined_orfs(orfs, run.combined_orfs)
     hit_tables.write_combined_hits(hits, run.combined_hits)
-    annotated = hit_ops.annotate_hits(hit_ops.project_hits(hits), orfs, analysis.labels)
+    annotated = materialize(hit_ops.annotate_hits(hit_ops.project_hits(hits), orfs, analysis.labels))
     neighbors.find_operons(annotated, distance_threshold).write.mode("overwrite").parquet(run.summary)
     summary = spark.read.parquet(run.summary)
     write_tsv(summary.orderBy("genome", "scaffold", *schemas.ROW_ORDER), run.summary_tsv,

@@ -147,18 +147,32 @@ def fasta_lines(
                         "line"))
 
 
-def write_fasta_files(lines: DataFrame, out_dir: str, replace_partitions: bool = False) -> None:
-    """Write FASTA text per genome under ``out_dir/genome=<name>/``.
+def fasta_text(proteins: DataFrame, name: str = "protein", width: int = WRAP_WIDTH) -> F.Column:
+    """The FASTA text of one record: ``>name``, then the sequence in lines of ``width``."""
+    pieces = F.regexp_extract_all(F.col("sequence"), F.lit(f"(.{{1,{width}}})"), 1)
+    return F.array_join(F.concat(F.array(F.concat(F.lit(">"), F.col(name))), pieces), "\n")
+
 
-    ``lines`` is the output of :func:`fasta_lines`.  Rows are range-partitioned
-    by ``(genome, line_no)``, so a genome's part files, taken in name order,
-    are its FASTA file, and a large genome is written by several tasks.  With
-    ``replace_partitions`` only the genomes present in ``lines`` are replaced.
+def write_fasta_files(
+    proteins: DataFrame,
+    out_dir: str,
+    key: str = "genome",
+    name: str = "protein",
+    order: tuple[str, ...] = ("path", "record_no"),
+    width: int = WRAP_WIDTH,
+    replace_partitions: bool = False,
+) -> None:
+    """Write FASTA text per ``key`` (one folder ``<key>=<value>/`` each).
+
+    Each row written is one whole record, so no record is ever split between
+    part files and no shuffle is needed; within a part file records follow
+    ``order``.  With ``replace_partitions`` only the values present in
+    ``proteins`` are replaced.
     """
-    writer = (lines.repartitionByRange("genome", "line_no")
-                   .sortWithinPartitions("genome", "line_no")
-                   .select("genome", "line")
-                   .write.mode("overwrite").partitionBy("genome"))
+    writer = (proteins.select(key, *order, fasta_text(proteins, name, width).alias("text"))
+                      .sortWithinPartitions(key, *order)
+                      .select(key, "text")
+                      .write.mode("overwrite").partitionBy(key))
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.text(out_dir)

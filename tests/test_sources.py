@@ -55,7 +55,7 @@ def test_written_fasta_reads_back(spark, tmp_path):
     records = fasta.fasta_records(lines_df(spark, files))
     proteins = clean_proteins(records, keep_order=True)
     out = str(tmp_path / "fasta")
-    fasta.write_fasta_files(fasta.fasta_lines(proteins), out)
+    fasta.write_fasta_files(proteins, out)
     back = fasta.read_fasta_files(spark, out)
     assert sorted((r.header, r.sequence) for r in back.collect()) == \
         sorted((r.protein, r.sequence) for r in proteins.collect())
