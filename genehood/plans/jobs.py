@@ -271,9 +271,16 @@ def cooccurring_gene_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_protein_sequences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Protein sequences of kept hits, after writing one FASTA file per gene label."""
+    """Protein sequences of kept hits, after writing one FASTA file per gene label.
+
+    Only the kept genes' records are assembled: their header lines name the
+    (path, record) pairs to keep before the protein text is regrouped.
+    """
     a = Analysis(spark, tables_dir)
-    seqs = reports.cluster_protein_sequences(a.kept, gene_calls.clean_proteins(a.records))
+    headers = gene_calls.clean_proteins(a.headers.withColumn("sequence", F.lit("")), keep_order=True)
+    wanted = headers.join(a.kept.select("genome", "protein").distinct(), ["genome", "protein"], "left_semi")
+    proteins = gene_calls.clean_proteins(fasta.fasta_records(a.protein_lines, only=wanted))
+    seqs = reports.cluster_protein_sequences(a.kept, proteins)
     named = seqs.withColumn("record_name", F.concat_ws("|", "genome", "protein", "query_name"))
     fasta.write_fasta_files(named, out_dir or fresh_dir(spark, "gene-fasta"), key="gene_name",
                             name="record_name", order=("genome", "protein", "query_name"))

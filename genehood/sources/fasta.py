@@ -18,17 +18,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genehood.functions.text import rstrip_ws
+from genehood.operators.joins import broadcast_if_small
 from genehood.operators.ordered import DEFAULT_BLOCK
 
 WRAP_WIDTH = 75
 
 
-def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK, only: DataFrame | None = None) -> DataFrame:
     """Records of a line table ``(path, line_no, line)``.
 
     Returns ``path, record_no, header, sequence`` where ``record_no`` is the
     ``line_no`` of the record's header line.  The result does not depend on
     how the lines are split into files or partitions.
+
+    ``only`` (``path, record_no``) limits the result to those records.  When
+    it is small enough to broadcast, the other records' lines are dropped
+    right after the block-local tagging, before any text is regrouped.
     """
     text = (lines.select("path", "line_no", rstrip_ws(F.col("line")).alias("text"))
                  .filter(F.col("text") != ""))
@@ -37,6 +42,12 @@ def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tagged = (text.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block)).cast("long"))
                   .withColumn("_start", F.max(F.when(is_header, F.col("line_no"))).over(within)))
+    if only is not None:
+        wanted = broadcast_if_small(only.select("path", F.col("record_no").alias("_start"))
+                                        .distinct().withColumn("_keep", F.lit(True)))
+        tagged = (tagged.join(wanted, ["path", "_start"], "left")
+                        .filter(F.col("_start").isNull() | F.col("_keep"))
+                        .drop("_keep"))
 
     # One fragment per (block, record): the record's lines inside this block.
     # A NULL _start marks lines continuing a record begun in an earlier block.
@@ -70,7 +81,10 @@ def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
                               F.transform(F.array_sort(F.collect_list(F.struct("_first", "piece"))),
                                           lambda x: x["piece"]),
                               "").alias("sequence")))
-    return whole.unionByName(spanning)
+    records = whole.unionByName(spanning)
+    if only is not None:
+        records = records.join(only.select("path", "record_no").distinct(), ["path", "record_no"], "left_semi")
+    return records
 
 
 def header_records(lines: DataFrame) -> DataFrame:
