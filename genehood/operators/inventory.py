@@ -59,10 +59,15 @@ def duplicate_genome_ids(inputs: DataFrame) -> DataFrame:
                  .filter(F.col("n_paths") >= 2))
 
 
+def pending_genomes(inputs: DataFrame, done: DataFrame) -> DataFrame:
+    """Rows of ``inputs`` whose genome has no row in ``done`` (both have ``genome``)."""
+    return inputs.join(done.select("genome").distinct(), "genome", "left_anti")
+
+
 def pending_gene_calls(registered: DataFrame, protein_lines: DataFrame) -> DataFrame:
     """Registered genomes with no protein file yet: ``genome, path``."""
-    called = file_genomes(protein_lines, "proteins").select("genome")
-    return registered.join(called, "genome", "left_anti").select("genome", "path")
+    called = file_genomes(protein_lines, "proteins")
+    return pending_genomes(registered, called).select("genome", "path")
 
 
 def pending_searches(protein_lines: DataFrame, hit_lines: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def pending_searches(protein_lines: DataFrame, hit_lines: DataFrame) -> DataFram
     searched = file_genomes(hit_lines, "hits").select("genome")
     called = (file_genomes(protein_lines, "proteins").groupBy("genome")
                                                      .agg(F.min("path").alias("protein_path")))
-    return called.join(searched, "genome", "left_anti")
+    return pending_genomes(called, searched)
 
 
 def incomplete_hit_files(hit_lines: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from genehood import schemas
 from genehood.operators import (best, gene_calls, hits as hit_ops, inventory, layout, neighbors,
                                 reports, sketches)
-from genehood.operators.ordered import dense_positions
 from genehood.plans import run as run_plan
 from genehood.plans.analysis import DEFAULT_THRESHOLD, WIDE_THRESHOLD, Analysis
 from genehood.session import fresh_dir, materialize
@@ -169,14 +168,7 @@ def best_hits_orf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genomic_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rows numbered in genomic order for export."""
-    kept = Analysis(spark, tables_dir).kept
-    blocked = kept.withColumn("_blk", F.floor(F.col("protein_id") / F.lit(neighbors.ORDINAL_BLOCK)))
-    # Repeated rows of one gene and model come in window order: the first copy
-    # carries the gap to the previous gene, later copies sit at distance 0.
-    order = ["genome", "scaffold", *schemas.ROW_ORDER,
-             F.col("upstream_dist").desc(), F.col("downstream_dist").asc()]
-    numbered = dense_positions(blocked, order, "position", ["genome", "scaffold", "_blk"])
-    return numbered.select(*schemas.SUMMARY_COLUMNS, "position")
+    return neighbors.genomic_order(Analysis(spark, tables_dir).kept).select(*schemas.SUMMARY_COLUMNS, "position")
 
 
 # Layout

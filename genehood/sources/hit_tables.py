@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from genehood import schemas
 from genehood.functions.paths import genome_of_path
 from genehood.functions.text import is_blank, strip_ws
-from genehood.sources.tsv import partition_value, read_named_tsv, write_tsv
+from genehood.sources.tsv import file_path_column, partition_value, read_named_tsv, write_tsv
 
 N_FIELDS = 19
 
@@ -86,3 +86,15 @@ def read_hits_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     genome = F.coalesce(F.col("genome"), partition_value(F.col("path"), "genome"),
                         genome_of_path(F.col("path"), "hits"))
     return raw.select(genome.alias("genome"), *schemas.HIT_COLUMNS)
+
+
+def read_hit_table_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Well-formed hits of raw hit-table files (plain or compressed text).
+
+    Lines are independent, so files are read by as many tasks as their splits.
+    Returns ``genome`` and the 19 columns, like :func:`parse_hit_lines`.
+    """
+    lines = spark.read.text(paths).select(file_path_column().alias("path"),
+                                          F.lit(None).cast("long").alias("line_no"),
+                                          F.col("value").alias("line"))
+    return parse_hit_lines(lines)

@@ -7,12 +7,13 @@ the trusted cutoffs: the sequence score and the domain score, then ';'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood.functions.paths import file_name
 from genehood.functions.text import strip_ws
 from genehood.operators.ordered import carry_forward_max
+from genehood.sources.tsv import file_path_column
 
 
 def model_catalogue(hmm_lines: DataFrame) -> DataFrame:
@@ -29,9 +30,6 @@ def model_catalogue(hmm_lines: DataFrame) -> DataFrame:
         "value": strip_ws(F.regexp_replace("text", r"^\S+", "")),
     })
 
-    def first(tag: str):
-        return F.min_by(F.col("value"), F.when(F.col("tag") == tag, F.col("line_no")))
-
     per_record = tagged.groupBy("path", "record_no").agg(
         F.min(F.when(F.col("text") == "//", F.col("line_no"))).alias("_end"),
         *[F.min(F.when(F.col("tag") == tag, F.struct("line_no", "value"))).alias(tag)
@@ -60,3 +58,26 @@ def model_cutoffs(catalogue: DataFrame) -> DataFrame:
     of its rows gives the cutoff; the largest is taken for determinism.
     """
     return catalogue.groupBy("query_name").agg(F.max("tc_seq").alias("tc_seq"))
+
+
+def read_model_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Catalogue rows of raw profile-library files, one per model record.
+
+    Files are split at ``\n//`` so each row is one model and a large library
+    is read by many tasks.  Returns the columns of :func:`model_catalogue`.
+    """
+    raw = spark.read.option("lineSep", "\n//").text(paths).select(file_path_column().alias("path"), "value")
+    model = F.regexp_extract("value", r"(?s)(HMMER3.*)$", 1)
+
+    def tag(name: str):
+        value = F.regexp_extract(model, rf"(?m)^{name}[ \t]+([^\r\n]*?)\s*$", 1)
+        return F.when(value != "", value)
+
+    tc = F.split(F.regexp_replace(tag("TC"), ";\\s*$", ""), r"\s+")
+    return (raw.filter(model != "")
+               .select(F.regexp_replace(file_name(F.regexp_replace("path", "^file:", "")), r"\.hmm$", "")
+                       .alias("library"),
+                       tag("NAME").alias("query_name"), tag("ACC").alias("accession"),
+                       tag("LENG").try_cast("int").alias("length"),
+                       F.get(tc, 0).try_cast("double").alias("tc_seq"),
+                       F.get(tc, 1).try_cast("double").alias("tc_dom")))

@@ -8,6 +8,9 @@ Text inputs are kept as line tables ``(path, line_no, line)``: ``faa_lines``
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 PROTEIN_LINES = "faa_lines"
@@ -20,3 +23,12 @@ GENOME_INPUTS = "genome_inputs"
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table of a tables folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL of per-genome tables with the same columns, matched by name.
+
+    Duplicates are kept.  For files, prefer one multi-path scan over a chain
+    of unions.
+    """
+    return reduce(lambda a, b: a.unionByName(b), tables)

@@ -158,3 +158,17 @@ def test_model_catalogue(spark):
     got = sorted(tuple(r) for r in models.model_catalogue(lines).collect())
     assert got == [("core", "M1", "X1.1", 120, 55.0, 50.0), ("core", "M2", None, 80, None, None),
                    ("extra", "M1", "X1.1", 120, 55.0, 50.0)]
+
+
+def test_raw_hit_and_model_files(spark, tmp_path):
+    (tmp_path / "hits").mkdir()
+    (tmp_path / "hits" / "g7_genomic_cleaned_lib.hmmtbl").write_text(
+        "# header\n" + hit_line("c_1", "M1", 10.0, desc="some text") + "\nc_2 - M2 - 1e-5\n# [ok]\n")
+    hits = hit_tables.read_hit_table_files(spark, str(tmp_path / "hits")).collect()
+    assert [(r.genome, r.target_name, r.description) for r in hits] == [("g7", "c_1", "some text")]
+    (tmp_path / "db").mkdir()
+    (tmp_path / "db" / "core.hmm").write_text(
+        "HMMER3/f [3.4]\nNAME  M1\nACC   X1.1\nLENG  120\nTC    55.00 50.00;\nHMM  A C\n//\n"
+        "HMMER3/f [3.4]\nNAME  M2\nLENG  80\n//\n")
+    got = sorted(tuple(r) for r in models.read_model_files(spark, str(tmp_path / "db")).collect())
+    assert got == [("core", "M1", "X1.1", 120, 55.0, 50.0), ("core", "M2", None, 80, None, None)]
