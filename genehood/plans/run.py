@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from genehood import schemas
 from genehood.operators import gene_calls, hits as hit_ops, inventory, layout, neighbors
-from genehood.plans.analysis import Analysis
+from genehood.plans.analysis import Analysis, FileAnalysis
 from genehood.session import fresh_dir, materialize
 from genehood.sources import fasta, hit_tables, orf_tables
 from genehood.sources.tsv import write_tsv
@@ -208,14 +208,39 @@ def gene_cluster_run(
     Re-running with the same ``out_dir`` resumes: genomes finished by an earlier
     attempt are reused, the others are (re)done.  Returns the distance summary.
     """
+    return run_analysis(Analysis(spark, tables_dir), out_dir, distance_threshold, anchor_gene)
+
+
+def run_analysis(
+    analysis: Analysis,
+    out_dir: str | None = None,
+    distance_threshold: int = neighbors.NO_FILTER,
+    anchor_gene: str | None = None,
+) -> DataFrame:
+    """The three stages over any :class:`Analysis` (tables folder or raw files)."""
     neighbors.check_threshold(distance_threshold)
-    run = RunLayout(out_dir or fresh_dir(spark, "run"))
-    analysis = Analysis(spark, tables_dir)
+    run = RunLayout(out_dir or fresh_dir(analysis.spark, "run"))
     run_gene_calls(analysis, run)
     run_hit_tables(analysis, run)
     return run_summary(analysis, run, distance_threshold, anchor_gene)
 
 
+def run_pipeline(
+    spark: SparkSession,
+    proteins: str | list[str],
+    hit_tables_paths: str | list[str],
+    metadata: str,
+    out_dir: str,
+    libraries: str | list[str] | None = None,
+    distance_threshold: int = neighbors.NO_FILTER,
+    anchor_gene: str | None = None,
+) -> DataFrame:
+    """A whole run from the tools' raw output files: protein FASTA, raw hit
+    tables and a tab-separated label file (profile libraries are optional)."""
+    analysis = FileAnalysis(spark, proteins, hit_tables_paths, libraries or [], metadata)
+    return run_analysis(analysis, out_dir, distance_threshold, anchor_gene)
+
+
 def restart_report(analysis: Analysis) -> DataFrame:
     """Genomes that cannot contribute yet: ``stage, genome, path``.
 

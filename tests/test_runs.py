@@ -110,3 +110,15 @@ def test_hit_stream_recomputes_arriving_genomes(spark, tables, tmp_path):
     final = write_tables(spark, str(tmp_path / "final"), faa=_faa(GENOMES),
                          tbl={**_tbl(["gA"]), **text}, labels=LABELS)
     assert _sorted(read_hit_stream_summary(spark, out)) == _sorted(Analysis(spark, final).summary(2))
+
+
+def test_run_from_raw_files_equals_run_from_tables(spark, tables, tmp_path):
+    raw = tmp_path / "raw"
+    for folder, files in (("faa", _faa(GENOMES)), ("tbl", _tbl(GENOMES))):
+        (raw / folder).mkdir(parents=True)
+        for path, text in files.items():
+            (raw / folder / path.rsplit("/", 1)[1]).write_text(text)
+    (raw / "labels.tsv").write_text("hmm_name\tgene\tcolor\n" + "".join(f"{m}\t{g}\t{c or ''}\n" for g, c, m in LABELS))
+    got = run_plan.run_pipeline(spark, str(raw / "faa"), str(raw / "tbl"), str(raw / "labels.tsv"),
+                                str(tmp_path / "out"))
+    assert _sorted(got) == _sorted(Analysis(spark, tables).summary(-1))
