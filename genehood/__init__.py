@@ -8,7 +8,7 @@ clusters, spans and gene tracks built from them.
 
 Every function is a plain ``DataFrame -> DataFrame`` transformation made of
 built-in Spark SQL operators, so Catalyst prunes columns, pushes filters into
-the scans and picks join strategies, and nothing passes through the driver.
+the scans and picks join strategies, and nothing passes through the Spark driver.
 """
 
 __version__ = "0.1.0"
