@@ -131,7 +131,8 @@ def run_gene_calls(analysis: Analysis, run: RunLayout) -> DataFrame:
     """
     spark = analysis.spark
     todo = _pending(spark, run, GENE_CALLS, inventory.file_genomes(analysis.protein_lines, "proteins"))
-    orf_tables.write_orf_tables(analysis.orfs.join(todo, "genome", "left_semi"), run.orfs)
+    orfs = gene_calls.orf_rows(analysis.headers, keep_order=True).join(todo, "genome", "left_semi")
+    orf_tables.write_orf_tables(orfs, run.orfs, order="record_no")
     proteins = gene_calls.clean_proteins(analysis.records, keep_order=True).join(todo, "genome", "left_semi")
     fasta.write_fasta_files(proteins, run.proteins, replace_partitions=True)
     _record_finished(todo, run, GENE_CALLS)
@@ -148,9 +149,9 @@ def run_hit_tables(analysis: Analysis, run: RunLayout) -> DataFrame:
     todo = _pending(spark, run, HIT_TABLES, files)
     todo_files = files.join(todo, "genome", "left_semi")
     parsed = hit_tables.split_hit_lines(analysis.hit_lines.join(todo_files.select("path"), "path", "left_semi"))
-    hits = (parsed.filter("ok").select("path", *schemas.HIT_COLUMNS)
-                  .join(todo_files, "path", "inner").select("genome", *schemas.HIT_COLUMNS))
-    hit_tables.write_hit_tables(hits, run.hits)
+    hits = (parsed.filter("ok").select("path", "line_no", *schemas.HIT_COLUMNS)
+                  .join(todo_files, "path", "inner").select("genome", "line_no", *schemas.HIT_COLUMNS))
+    hit_tables.write_hit_tables(hits, run.hits, order="line_no")
     bad = (parsed.filter(~F.col("ok")).select("path", "line_no", "line", "n_fields")
                  .join(todo_files, "path", "inner"))
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -21,7 +21,8 @@ def merge_genomes(rows: DataFrame, genomes: DataFrame, table_dir: str) -> None:
     """Replace the stored rows of every genome in ``genomes`` by its ``rows``.
 
     ``rows`` must only hold genomes listed in ``genomes``; a listed genome
-    without rows ends up with none.
+    without rows ends up with none.  Rows are hit-sized summaries, so each
+    genome is gathered into one writer and gets one file per merge.
     """
     payload = [c for c in rows.columns if c != "genome"]
     data = rows.select("genome", *payload, F.lit(False).alias(MARKER))
@@ -29,6 +30,7 @@ def merge_genomes(rows: DataFrame, genomes: DataFrame, table_dir: str) -> None:
         "genome", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in payload],
         F.lit(True).alias(MARKER))
     (data.unionByName(markers)
+         .repartition("genome")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("genome").parquet(table_dir))
 

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from genehood.functions.text import rstrip_ws
 from genehood.operators.joins import broadcast_if_small
 from genehood.operators.ordered import DEFAULT_BLOCK
+from genehood.sources.tsv import cluster_by_partition
 
 WRAP_WIDTH = 75
 
@@ -179,11 +181,15 @@ def write_fasta_files(
     """Write FASTA text per ``key`` (one folder ``<key>=<value>/`` each).
 
     Each row written is one whole record, so no record is ever split between
-    part files and no shuffle is needed; within a part file records follow
-    ``order``.  With ``replace_partitions`` only the values present in
+    part files; rows are clustered by ``key`` and chunks of the last numeric
+    ``order`` column, so each value gets few files and a large one several
+    writers.
+    Within a part file records follow ``order``.  With ``replace_partitions`` only the values present in
     ``proteins`` are replaced.
     """
-    writer = (proteins.select(key, *order, fasta_text(proteins, name, width).alias("text"))
+    laid = proteins.select(key, *order, fasta_text(proteins, name, width).alias("text"))
+    numeric = [c for c in order if isinstance(laid.schema[c].dataType, T.NumericType)]
+    writer = (cluster_by_partition(laid, key, numeric[-1] if numeric else None)
                       .sortWithinPartitions(key, *order)
                       .select(key, "text")
                       .write.mode("overwrite").partitionBy(key))

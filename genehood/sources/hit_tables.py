@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from genehood import schemas
 from genehood.functions.paths import genome_of_path
 from genehood.functions.text import is_blank, strip_ws
-from genehood.sources.tsv import file_path_column, partition_value, read_named_tsv, write_tsv
+from genehood.sources.tsv import (cluster_by_partition, file_path_column, partition_value, read_named_tsv,
+                                  write_tsv)
 
 N_FIELDS = 19
 
@@ -60,11 +61,16 @@ def malformed_hit_lines(lines: DataFrame) -> DataFrame:
     return split_hit_lines(lines).filter(~F.col("ok")).select("path", "line_no", "line", "n_fields")
 
 
-def write_hit_tables(hits: DataFrame, out_dir: str) -> None:
+def write_hit_tables(hits: DataFrame, out_dir: str, order: str | None = None) -> None:
     """One tab-separated hit table per genome, under ``out_dir/genome=<name>/``,
-    with the 19 column names of the search output as header."""
+    with the 19 column names of the search output as header.  Only the genomes
+    present in ``hits`` are replaced; ``order`` (for example ``line_no``)
+    spreads a large genome over several writers."""
     names = dict(zip(schemas.HIT_COLUMNS, schemas.HIT_FILE_COLUMNS))
-    write_tsv(hits.select("genome", *schemas.HIT_COLUMNS), out_dir, names, partition_by=["genome"])
+    out = cluster_by_partition(hits.select("genome", *schemas.HIT_COLUMNS, *([order] if order else [])),
+                               "genome", order)
+    write_tsv(out.drop(*([order] if order else [])), out_dir, names, partition_by=["genome"],
+              replace_partitions=True)
 
 
 def write_combined_hits(hits: DataFrame, out_dir: str) -> None:

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood import schemas
-from genehood.sources.tsv import partition_value, read_named_tsv, write_tsv
+from genehood.sources.tsv import cluster_by_partition, partition_value, read_named_tsv, write_tsv
 
 FILE_NAMES = dict(zip(["genome", "protein", "start_bp", "end_bp", "strand"], schemas.ORF_FILE_COLUMNS))
 
 
-def write_orf_tables(orfs: DataFrame, out_dir: str) -> None:
-    """One ORF table per genome under ``out_dir/genome=<name>/``; each file keeps
+def write_orf_tables(orfs: DataFrame, out_dir: str, order: str | None = None) -> None:
+    """One ORF table per genome under ``out_dir/genome_part=<name>/``; each file keeps
     the genome column, so a table read on its own still names its genome.
-    Only the genomes present in ``orfs`` are replaced."""
-    out = orfs.select("genome", F.col("genome").alias("_part"), "protein", "start_bp", "end_bp", "strand")
-    write_tsv(out.withColumnRenamed("_part", "genome_part"), out_dir, FILE_NAMES,
+    Only the genomes present in ``orfs`` are replaced.  ``order`` (for example
+    the header's line number) spreads a large genome over several writers."""
+    cols = ["genome", F.col("genome").alias("genome_part"), "protein", "start_bp", "end_bp", "strand"]
+    out = cluster_by_partition(orfs.select(*cols, *([order] if order else [])), "genome_part", order)
+    write_tsv(out.drop(*([order] if order else [])), out_dir, FILE_NAMES,
               partition_by=["genome_part"], replace_partitions=True)
 
 

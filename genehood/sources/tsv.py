@@ -17,6 +17,25 @@ from pyspark.sql import types as T
 
 
 
+# Rows of one partition value written by one task: large values are split in
+# chunks of this many consecutive rows (by their order column), small ones stay whole.
+PARTITION_CHUNK = 1 << 22
+
+
+def cluster_by_partition(df: DataFrame, key: str, order: str | None = None,
+                         chunk: int = PARTITION_CHUNK) -> DataFrame:
+    """Shuffle rows so each ``key`` value lands in few tasks before a partitioned write.
+
+    Writing straight from hash-partitioned data makes every task write one file
+    per value it holds.  Clustering by ``(key, order // chunk)`` gives each
+    value about one file per chunk, and a value holding a large share of the
+    rows is still written by several tasks.
+    """
+    if order is None:
+        return df.repartition(key)
+    return df.repartition(key, F.floor(F.col(order) / F.lit(chunk)))
+
+
 def write_tsv(
     df: DataFrame,
     out_dir: str,

@@ -58,7 +58,9 @@ def test_resume_after_a_stop_equals_an_uninterrupted_run(spark, tables, tmp_path
     out = str(tmp_path / "run")
     first = Analysis(spark, tables)
     first.protein_lines = first.protein_lines.filter(F.col("path").contains("gA_"))
+    first.hit_lines = first.hit_lines.filter(F.col("path").contains("gA_") | F.col("path").contains("gB_"))
     run_plan.run_gene_calls(first, run_plan.RunLayout(out))
+    run_plan.run_hit_tables(first, run_plan.RunLayout(out))
     for _ in range(2):
         resumed = run_plan.resume_run(spark, tables, out)
         assert _sorted(resumed) == _sorted(Analysis(spark, tables).summary(-1))
