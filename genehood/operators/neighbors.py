@@ -96,3 +96,28 @@ def genomic_order(summary: DataFrame, out: str = "position", block: int = ORDINA
     order = ["genome", "scaffold", *schemas.ROW_ORDER,
              F.col("upstream_dist").desc(), F.col("downstream_dist").asc()]
     return dense_positions(blocked, order, out, ["genome", "scaffold", "_blk"]).drop("_blk")
+
+
+def codirectional_clusters(annotated: DataFrame, t: int = 2, block: int = ORDINAL_BLOCK) -> DataFrame:
+    """Runs of labelled hits that stay on one strand, with successive ordinals at most ``t`` apart.
+
+    Genes of one operon are transcribed in one direction, so a run also ends
+    where the strand changes.  Runs of a single row are dropped.  Returns
+    ``genome, scaffold, strand, first_protein_id, last_protein_id, n_rows,
+    n_proteins, genes``.
+    """
+    with_prev = neighbor_values(annotated, SCAFFOLD, schemas.ROW_ORDER, "_prev", "_next", block, carry=["strand"])
+    gap = F.col("protein_id") - F.col("_prev")
+    starts = F.when(F.col("_prev").isNull() | (gap > t) | (F.col("strand") != F.col("_prev_strand")),
+                    F.col("protein_id"))
+    tagged = carry_forward_max(with_prev.drop("_next"), SCAFFOLD, "protein_id", starts, "run_start", block)
+    return (tagged.groupBy("genome", "scaffold", "run_start")
+                  .agg(F.first("strand").alias("strand"),
+                       F.min("protein_id").alias("first_protein_id"),
+                       F.max("protein_id").alias("last_protein_id"),
+                       F.count(F.lit(1)).alias("n_rows"),
+                       F.count_distinct("protein_id").alias("n_proteins"),
+                       F.array_sort(F.collect_set("gene_name")).alias("genes"))
+                  .filter(F.col("n_rows") > 1)
+                  .select("genome", "scaffold", "strand", "first_protein_id", "last_protein_id",
+                          "n_rows", "n_proteins", "genes"))

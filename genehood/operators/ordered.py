@@ -68,34 +68,46 @@ def neighbor_values(
     prev_out: str,
     next_out: str,
     block: int = DEFAULT_BLOCK,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add the primary order value of the previous and of the next row.
 
     Rows are ordered within ``keys`` by ``order`` (the first column numeric and
     primary).  Equivalent to ``lag``/``lead`` of ``order[0]`` over
     ``Window.partitionBy(keys).orderBy(order)``, without a per-group task.
-    Only the first and last row of each block look at the neighbouring blocks.
+    Each column in ``carry`` also gets its previous row's value, as
+    ``<prev_out>_<column>``.  Only the first and last row of each block look at
+    the neighbouring blocks.
     """
-    keys, order = list(keys), list(order)
+    keys, order, carry = list(keys), list(order), list(carry)
     primary = order[0]
     w = Window.partitionBy(*keys, _BLK).orderBy(*order)
     tagged = (df.withColumn(_BLK, _block(primary, block))
                 .withColumn("_lag_row", F.lag(primary).over(w))
-                .withColumn("_lead_row", F.lead(primary).over(w)))
+                .withColumn("_lead_row", F.lead(primary).over(w))
+                .withColumns({f"_lag_row_{c}": F.lag(c).over(w) for c in carry}))
     inner = F.col("_lag_row").isNotNull() & F.col("_lead_row").isNotNull()
-    done = tagged.filter(inner).withColumns({prev_out: F.col("_lag_row"), next_out: F.col("_lead_row")})
+    done = tagged.filter(inner).withColumns(
+        {prev_out: F.col("_lag_row"), next_out: F.col("_lead_row"),
+         **{f"{prev_out}_{c}": F.col(f"_lag_row_{c}") for c in carry}})
     wb = Window.partitionBy(*keys).orderBy(_BLK)
+    last = F.struct(*[F.col(c) for c in order])
     blocks = (tagged.groupBy(*keys, _BLK)
-                    .agg(F.min(primary).alias("_bmin"), F.max(primary).alias("_bmax"))
+                    .agg(F.min(primary).alias("_bmin"), F.max(primary).alias("_bmax"),
+                         *[F.max_by(c, last).alias(f"_blast_{c}") for c in carry])
                     .withColumn("_lag_edge", F.lag("_bmax").over(wb))
                     .withColumn("_lead_edge", F.lead("_bmin").over(wb))
-                    .drop("_bmin", "_bmax"))
+                    .withColumns({f"_lag_edge_{c}": F.lag(f"_blast_{c}").over(wb) for c in carry})
+                    .drop("_bmin", "_bmax", *[f"_blast_{c}" for c in carry]))
+    first_in_block = F.col("_lag_row").isNull()
     edges = (tagged.filter(~inner)
                    .join(blocks, [*keys, _BLK], "left")
                    .withColumn(prev_out, F.coalesce("_lag_row", "_lag_edge"))
                    .withColumn(next_out, F.coalesce("_lead_row", "_lead_edge"))
-                   .drop("_lag_edge", "_lead_edge"))
-    return done.unionByName(edges).drop(_BLK, "_lag_row", "_lead_row")
+                   .withColumns({f"{prev_out}_{c}": F.when(first_in_block, F.col(f"_lag_edge_{c}"))
+                                                     .otherwise(F.col(f"_lag_row_{c}")) for c in carry})
+                   .drop("_lag_edge", "_lead_edge", *[f"_lag_edge_{c}" for c in carry]))
+    return done.unionByName(edges).drop(_BLK, "_lag_row", "_lead_row", *[f"_lag_row_{c}" for c in carry])
 
 
 def dense_positions(

@@ -140,6 +140,11 @@ def hit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.hit_clusters(Analysis(spark, tables_dir).annotated, DEFAULT_THRESHOLD)
 
 
+def codirectional_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of labelled hits on one strand whose successive ordinals differ by at most two."""
+    return neighbors.codirectional_clusters(Analysis(spark, tables_dir).annotated, DEFAULT_THRESHOLD)
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, scaffolds and genomes kept at each window from 0 to 20 genes."""
     return reports.threshold_sweep(spark, Analysis(spark, tables_dir).with_distances, WIDE_THRESHOLD)

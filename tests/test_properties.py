@@ -71,3 +71,16 @@ def test_cluster_rows_are_the_kept_rows(spark, rows):
         sizes = tagged.groupBy("genome", "scaffold", "cluster_start").agg(F.count(F.lit(1)).alias("n"))
         in_clusters = tagged.join(sizes.filter("n > 1"), ["genome", "scaffold", "cluster_start"])
         assert _rows(in_clusters) == _brute_kept(rows, 2)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(ROW, st.sampled_from([1, -1])), min_size=1, max_size=25))
+def test_codirectional_runs_do_not_depend_on_blocks(spark, rows):
+    data = [(g, s, p, f"{s}_{p}", p * 10, p * 10 + 5, strand, q, n, 1e-5, 10.0, 1e-5, 9.0, None)
+            for (g, s, p, q, n), strand in rows]
+    df = spark.createDataFrame(data, schemas.ANNOTATED)
+
+    def runs(block):
+        return sorted(tuple(r[:7]) for r in neighbors.codirectional_clusters(df, 2, block).collect())
+
+    assert runs(1) == runs(3) == runs(4096)
