@@ -121,3 +121,26 @@ def codirectional_clusters(annotated: DataFrame, t: int = 2, block: int = ORDINA
                   .filter(F.col("n_rows") > 1)
                   .select("genome", "scaffold", "strand", "first_protein_id", "last_protein_id",
                           "n_rows", "n_proteins", "genes"))
+
+
+def anchor_neighbourhoods(annotated: DataFrame, anchor_gene: str, t: int = 2,
+                          block: int = ORDINAL_BLOCK) -> DataFrame:
+    """Rows within ``t`` genes of a row of ``anchor_gene`` on the same scaffold.
+
+    The nearest anchor at or before each row and the nearest at or after it
+    come from running maxima over the ordinal (the second over the negated
+    ordinal), so this as-of lookup needs neither a range join nor a per-scaffold
+    task.  Adds ``anchor_dist``, the distance in genes to the nearest anchor
+    (0 for the anchor rows themselves).
+    """
+    is_anchor = F.col("gene_name") == F.lit(anchor_gene)
+    before = carry_forward_max(annotated, SCAFFOLD, "protein_id",
+                               F.when(is_anchor, F.col("protein_id")), "_anchor_before", block)
+    flipped = before.withColumn("_neg_id", -F.col("protein_id"))
+    after = carry_forward_max(flipped, SCAFFOLD, "_neg_id",
+                              F.when(is_anchor, F.col("_neg_id")), "_neg_anchor_after", block)
+    dist = F.least(F.col("protein_id") - F.col("_anchor_before"),
+                   -F.col("_neg_anchor_after") - F.col("protein_id"))
+    return (after.withColumn("anchor_dist", dist)
+                 .filter(F.col("anchor_dist") <= t)
+                 .select(*schemas.ANNOTATED_COLUMNS, "anchor_dist"))

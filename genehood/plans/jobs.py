@@ -145,6 +145,11 @@ def codirectional_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.codirectional_clusters(Analysis(spark, tables_dir).annotated, DEFAULT_THRESHOLD)
 
 
+def anchor_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled hits within two genes of an anchor-gene hit on their scaffold."""
+    return neighbors.anchor_neighbourhoods(Analysis(spark, tables_dir).annotated, ANCHOR_GENE, DEFAULT_THRESHOLD)
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, scaffolds and genomes kept at each window from 0 to 20 genes."""
     return reports.threshold_sweep(spark, Analysis(spark, tables_dir).with_distances, WIDE_THRESHOLD)

@@ -84,3 +84,13 @@ def test_codirectional_runs_do_not_depend_on_blocks(spark, rows):
         return sorted(tuple(r[:7]) for r in neighbors.codirectional_clusters(df, 2, block).collect())
 
     assert runs(1) == runs(3) == runs(4096)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=25))
+def test_anchor_neighbourhoods_match_brute_force(spark, rows):
+    df = _annotated(spark, rows)
+    want = sorted((g, s, p, q, n) for g, s, p, q, n in rows
+                  if any(r[4] == "a" and r[0] == g and r[1] == s and abs(r[2] - p) <= 2 for r in rows))
+    for block in (1, 3, 4096):
+        assert _rows(neighbors.anchor_neighbourhoods(df, "a", 2, block)) == want
