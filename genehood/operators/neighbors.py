@@ -144,3 +144,22 @@ def anchor_neighbourhoods(annotated: DataFrame, anchor_gene: str, t: int = 2,
     return (after.withColumn("anchor_dist", dist)
                  .filter(F.col("anchor_dist") <= t)
                  .select(*schemas.ANNOTATED_COLUMNS, "anchor_dist"))
+
+
+def cluster_intergenic_gaps(annotated: DataFrame, t: int = 2, block: int = ORDINAL_BLOCK) -> DataFrame:
+    """Base-pair gaps between successive distinct genes of each cluster.
+
+    Clusters are those of :func:`hit_clusters`.  One row per gene after the
+    first of its cluster: ``genome, scaffold, first_protein_id`` (the cluster),
+    ``protein_id``, ``prev_protein_id`` and ``gap_bp = start_bp - previous
+    end_bp`` (negative when the genes overlap).
+    """
+    tagged = cluster_rows(annotated, t, block)
+    genes = (tagged.groupBy("genome", "scaffold", "cluster_start", "protein_id")
+                   .agg(F.min("start_bp").alias("start_bp"), F.max("end_bp").alias("end_bp")))
+    with_prev = neighbor_values(genes, SCAFFOLD, ["protein_id"], "prev_protein_id", "_next", block,
+                                carry=["end_bp"])
+    return (with_prev.filter(F.col("protein_id") != F.col("cluster_start"))
+                     .select("genome", "scaffold", F.col("cluster_start").alias("first_protein_id"),
+                             "protein_id", "prev_protein_id",
+                             (F.col("start_bp") - F.col("prev_protein_id_end_bp")).alias("gap_bp")))

@@ -150,6 +150,11 @@ def anchor_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.anchor_neighbourhoods(Analysis(spark, tables_dir).annotated, ANCHOR_GENE, DEFAULT_THRESHOLD)
 
 
+def cluster_intergenic_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base-pair gaps between successive distinct genes of each cluster."""
+    return neighbors.cluster_intergenic_gaps(Analysis(spark, tables_dir).annotated, DEFAULT_THRESHOLD)
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, scaffolds and genomes kept at each window from 0 to 20 genes."""
     return reports.threshold_sweep(spark, Analysis(spark, tables_dir).with_distances, WIDE_THRESHOLD)
