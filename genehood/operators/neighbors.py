@@ -163,3 +163,28 @@ def cluster_intergenic_gaps(annotated: DataFrame, t: int = 2, block: int = ORDIN
                      .select("genome", "scaffold", F.col("cluster_start").alias("first_protein_id"),
                              "protein_id", "prev_protein_id",
                              (F.col("start_bp") - F.col("prev_protein_id_end_bp")).alias("gap_bp")))
+
+
+def scaffold_edge_clusters(annotated: DataFrame, orfs: DataFrame, t: int = 2,
+                           block: int = ORDINAL_BLOCK) -> DataFrame:
+    """Clusters that reach the first or last called gene of their scaffold.
+
+    Such clusters may continue beyond an assembly break.  The scaffold's
+    ordinal range comes from all called genes (a mergeable min/max per
+    scaffold), not only the hit ones.  Returns the cluster's ``genome,
+    scaffold, first_protein_id, last_protein_id``, the scaffold's
+    ``scaffold_first`` and ``scaffold_last`` ordinals, and ``at_start`` and
+    ``at_end``.
+    """
+    key = r"^(.*)_([0-9]+)$"
+    called = (orfs.select("genome",
+                          F.regexp_extract("protein", key, 1).alias("scaffold"),
+                          F.regexp_extract("protein", key, 2).try_cast("long").alias("ordinal"))
+                  .filter(F.col("ordinal").isNotNull())
+                  .groupBy("genome", "scaffold")
+                  .agg(F.min("ordinal").alias("scaffold_first"), F.max("ordinal").alias("scaffold_last")))
+    clusters = hit_clusters(annotated, t, block).select("genome", "scaffold", "first_protein_id", "last_protein_id")
+    return (clusters.join(called, ["genome", "scaffold"], "inner")
+                    .withColumn("at_start", F.col("first_protein_id") == F.col("scaffold_first"))
+                    .withColumn("at_end", F.col("last_protein_id") == F.col("scaffold_last"))
+                    .filter(F.col("at_start") | F.col("at_end")))

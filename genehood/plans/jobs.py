@@ -155,6 +155,12 @@ def cluster_intergenic_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.cluster_intergenic_gaps(Analysis(spark, tables_dir).annotated, DEFAULT_THRESHOLD)
 
 
+def scaffold_edge_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters reaching the first or last called gene of their scaffold."""
+    a = Analysis(spark, tables_dir)
+    return neighbors.scaffold_edge_clusters(a.annotated, a.orfs, DEFAULT_THRESHOLD)
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, scaffolds and genomes kept at each window from 0 to 20 genes."""
     return reports.threshold_sweep(spark, Analysis(spark, tables_dir).with_distances, WIDE_THRESHOLD)
