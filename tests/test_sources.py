@@ -5,9 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from genehood import schemas
 from genehood.functions.keys import split_protein_key
