@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.functions.paths import genome_of_path
+from genehood.functions.paths import genome_of_path, genome_of_path_by_kind
 from genehood.functions.text import strip_ws
 
 FINISHED_MARK = "# [ok]"
@@ -30,9 +30,7 @@ def genome_ids(inputs: DataFrame, protein_lines: DataFrame, hit_lines: DataFrame
         hit_lines.select("path").distinct().withColumn("kind", F.lit("hits")),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    genome = (F.when(F.col("kind") == "hits", genome_of_path(F.col("path"), "hits"))
-               .otherwise(genome_of_path(F.col("path"), "proteins")))
-    return out.select("path", "kind", genome.alias("genome"))
+    return out.select("path", "kind", genome_of_path_by_kind(F.col("path"), F.col("kind")).alias("genome"))
 
 
 def register_inputs(inputs: DataFrame) -> DataFrame:
