@@ -120,15 +120,25 @@ def dense_positions(
 
     Rows are grouped into blocks by ``block_keys`` (a prefix of ``order``
     extended with a block of the next numeric column); each block's rows are
-    numbered inside the block, and block offsets come from a running sum over
-    the per-block counts, one row per block.
+    numbered inside the block.  Block offsets are running sums of per-block
+    counts in two levels: over the values of the first block key (one row
+    each, the only single-task step) and over each value's own blocks.
     """
     order = list(order)
     block_keys = list(block_keys or order[:1])
+    top, rest = block_keys[0], block_keys[1:]
     counts = df.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*block_keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-                     .drop("_n"))
+    tops = counts.groupBy(top).agg(F.sum("_n").alias("_tn"))
+    tops = (tops.withColumn("_top_offset", F.coalesce(
+                F.sum("_tn").over(Window.orderBy(top).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .drop("_tn"))
+    if rest:
+        within = Window.partitionBy(top).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("_block_offset", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    else:
+        counts = counts.withColumn("_block_offset", F.lit(0).cast("long"))
+    offsets = (counts.join(tops, top, "inner")
+                     .select(*block_keys, (F.col("_top_offset") + F.col("_block_offset")).alias("_offset")))
     inner = Window.partitionBy(*block_keys).orderBy(*order)
     return (df.withColumn("_rn", F.row_number().over(inner))
               .join(offsets, block_keys, "inner")
