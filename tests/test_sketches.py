@@ -5,15 +5,22 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
+
 from genehood.plans import jobs
 from genehood.plans.analysis import Analysis
 
 
-def test_score_quantiles_rank_error(spark, odd_dir):
+@pytest.fixture(params=["small", "odd"])
+def tables_dir(request, small_dir, odd_dir):
+    return small_dir if request.param == "small" else odd_dir
+
+
+def test_score_quantiles_rank_error(spark, tables_dir):
     scores = defaultdict(list)
-    for r in Analysis(spark, odd_dir).hits.select("query_name", "full_score").collect():
+    for r in Analysis(spark, tables_dir).hits.select("query_name", "full_score").collect():
         scores[r.query_name].append(r.full_score)
-    for r in jobs.score_quantiles_per_model(spark, odd_dir).collect():
+    for r in jobs.score_quantiles_per_model(spark, tables_dir).collect():
         values = sorted(scores[r.query_name])
         n = len(values)
         assert r.n_hits == n
@@ -23,11 +30,11 @@ def test_score_quantiles_rank_error(spark, odd_dir):
             assert ranks and min(abs(k - p * n) for k in ranks) <= allowed, (r.query_name, p)
 
 
-def test_genomes_per_gene_estimate(spark, odd_dir):
+def test_genomes_per_gene_estimate(spark, tables_dir):
     exact = defaultdict(set)
-    for r in Analysis(spark, odd_dir).annotated.select("gene_name", "genome").collect():
+    for r in Analysis(spark, tables_dir).annotated.select("gene_name", "genome").collect():
         exact[r.gene_name].add(r.genome)
-    got = {r.gene_name: r.n_genomes_est for r in jobs.approx_genomes_per_gene(spark, odd_dir).collect()}
+    got = {r.gene_name: r.n_genomes_est for r in jobs.approx_genomes_per_gene(spark, tables_dir).collect()}
     assert set(got) == set(exact)
     for gene, genomes in exact.items():
         n = len(genomes)
