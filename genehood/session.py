@@ -30,18 +30,14 @@ def build_session(master: str | None = None, app_name: str = "genehood",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``
-    (or, failing that, the SQL warehouse folder).
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and run outputs without an explicit location go here,
     because a machine-local folder is not visible to other executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not base:
-        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; "
-                           "pass an explicit output location")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
     return base.rstrip("/")
 
 
