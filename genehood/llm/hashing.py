@@ -103,8 +103,8 @@ def shingle_sets(texts: list[bytes | None], words: int) -> list[np.ndarray]:
     words_found = split_words(texts)
     hashes, bounds = words_found.hashes, words_found.bounds
     runs = hashes.copy()
-    for k in range(1, words):
-        runs[:-k or None] = runs[:-k or None] * _ODD + hashes[k:] if k < len(hashes) else runs
+    for k in range(1, min(words, len(hashes))):
+        runs[:-k] = runs[:-k] * _ODD + hashes[k:]
     runs = mix(runs)
     sets = []
     for a, b in zip(bounds[:-1], bounds[1:]):

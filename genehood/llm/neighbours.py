@@ -124,7 +124,8 @@ def build_graph(points: np.ndarray) -> np.ndarray:
 
 
 def _prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Keep up to ``DEGREE`` candidates per node, none much nearer to a kept one than to the node."""
+    """Keep ``DEGREE`` candidates per node: first those not much nearer to a kept one than to the
+    node, then the nearest others, without which some nodes could not be reached."""
     missing = (candidates < 0) | (candidates == own[:, None])
     distance = _distances(points[nodes], points[candidates])
     distance[missing] = np.inf
@@ -132,15 +133,19 @@ def _prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, own: n
     candidates = np.take_along_axis(candidates, order, axis=1)
     distance = np.take_along_axis(distance, order, axis=1)
     alive = np.isfinite(distance)
-    kept = np.full((len(nodes), DEGREE), -1, np.int32)
+    turn = np.where(alive, 1, 2)
     count = np.zeros(len(nodes), int)
     for j in range(candidates.shape[1]):
         rows = np.flatnonzero(alive[:, j] & (count < DEGREE))
         if len(rows):
-            kept[rows, count[rows]] = candidates[rows, j]
+            turn[rows, j] = 0
             count[rows] += 1
             between = _distances(points[candidates[rows, j]], points[candidates[rows, j + 1:]])
             alive[rows, j + 1:] &= RELAXATION**2 * between > distance[rows, j + 1:]
+    chosen = np.argsort(turn, axis=1, kind="stable")[:, :DEGREE]
+    kept = np.full((len(nodes), DEGREE), -1, np.int32)
+    kept[:, :chosen.shape[1]] = np.where(np.take_along_axis(turn, chosen, axis=1) < 2,
+                                         np.take_along_axis(candidates, chosen, axis=1), -1)
     return kept
 
 

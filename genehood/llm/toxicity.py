@@ -117,7 +117,7 @@ def _cast_votes(rows: DataFrame, voters: np.ndarray) -> tuple[np.ndarray, np.nda
                                               batch.column("label")], ["bits", "label"])
 
     found = rows.mapInArrow(pack, "bits binary, label int").toPandas()
-    bits = np.frombuffer(b"".join(map(bytes, found.bits)), np.uint8).reshape(len(found), -1)
+    bits = np.frombuffer(b"".join(map(bytes, found.bits)), np.uint8).reshape(len(found), -(-len(voters) // 8))
     return np.unpackbits(bits, axis=1, count=len(voters)).astype(np.float32), found.label.to_numpy()
 
 
