@@ -41,11 +41,11 @@ def orf_rows(records: DataFrame, keep_order: bool = False) -> DataFrame:
         & start.try_cast("long").isNotNull() & end.try_cast("long").isNotNull()
         & strand.try_cast("int").isNotNull(),
         F.lit(False))
-    checked = F.when(bad, F.raise_error(F.concat(F.lit("malformed gene-caller header: "), header)))
-    return records.select(
+    failed = F.raise_error(F.concat(F.lit("malformed gene-caller header: "), header))
+    return records.filter(F.when(bad, failed.cast("boolean")).otherwise(True)).select(
         genome_of_path(F.col("path"), "proteins").alias("genome"),
         F.substring_index(header, SEP, 1).alias("protein"),
-        F.coalesce(checked, start).try_cast("long").alias("start_bp"),
+        start.try_cast("long").alias("start_bp"),
         end.try_cast("long").alias("end_bp"),
         strand.try_cast("int").alias("strand"),
         *([F.col("record_no")] if keep_order else []),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from genehood import schemas
 from genehood.functions.keys import split_protein_key
-from genehood.operators.joins import broadcast_if_small
 from genehood.sources.models import model_cutoffs
 
 PROJECTED = ["genome", "protein", "scaffold", "protein_id", "query_name",
@@ -33,7 +32,7 @@ def trusted_hits(projected: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Models without a cutoff, or missing from the libraries, lose their hits.
     """
-    cutoffs = broadcast_if_small(model_cutoffs(catalogue).filter(F.col("tc_seq").isNotNull()))
+    cutoffs = model_cutoffs(catalogue).filter(F.col("tc_seq").isNotNull())
     return (projected.join(cutoffs, "query_name", "inner")
                      .filter(F.col("full_score") >= F.col("tc_seq"))
                      .select(*PROJECTED, "tc_seq"))
@@ -53,7 +52,7 @@ def label_hits(hits: DataFrame, labels: DataFrame) -> DataFrame:
 
     Unlabelled models are dropped; a label row listed twice repeats the hit.
     """
-    lookup = broadcast_if_small(labels.select("query_name", "gene_name", "color"))
+    lookup = labels.select("query_name", "gene_name", "color")
     return hits.join(lookup, "query_name", "inner")
 
 

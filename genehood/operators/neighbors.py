@@ -22,9 +22,17 @@ ORDINAL_BLOCK = 1 << 12
 NO_FILTER = -1
 
 
+def row_order(rows: DataFrame) -> list[str]:
+    """The order of a scaffold's rows, with all other columns breaking ties.
+
+    Rows that still tie are equal, so evaluating the order twice cannot mix them up.
+    """
+    return [*schemas.ROW_ORDER, *(c for c in rows.columns if c not in (*SCAFFOLD, *schemas.ROW_ORDER))]
+
+
 def neighbor_distances(annotated: DataFrame, block: int = ORDINAL_BLOCK) -> DataFrame:
     """Add ``upstream_dist`` and ``downstream_dist``; NULL at scaffold edges."""
-    with_nb = neighbor_values(annotated, SCAFFOLD, schemas.ROW_ORDER, "_nb_prev", "_nb_next", block)
+    with_nb = neighbor_values(annotated, SCAFFOLD, row_order(annotated), "_nb_prev", "_nb_next", block)
     return (with_nb.withColumn("upstream_dist", F.col("protein_id") - F.col("_nb_prev"))
                    .withColumn("downstream_dist", F.col("_nb_next") - F.col("protein_id"))
                    .drop("_nb_prev", "_nb_next"))
@@ -106,7 +114,7 @@ def codirectional_clusters(annotated: DataFrame, t: int = 2, block: int = ORDINA
     ``genome, scaffold, strand, first_protein_id, last_protein_id, n_rows,
     n_proteins, genes``.
     """
-    with_prev = neighbor_values(annotated, SCAFFOLD, schemas.ROW_ORDER, "_prev", "_next", block, carry=["strand"])
+    with_prev = neighbor_values(annotated, SCAFFOLD, row_order(annotated), "_prev", "_next", block, carry=["strand"])
     gap = F.col("protein_id") - F.col("_prev")
     starts = F.when(F.col("_prev").isNull() | (gap > t) | (F.col("strand") != F.col("_prev_strand")),
                     F.col("protein_id"))

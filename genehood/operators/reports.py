@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood.operators.inventory import file_genomes
-from genehood.operators.joins import broadcast_if_small
 from genehood.sources.models import model_cutoffs
 
 
@@ -24,7 +23,7 @@ def orphan_hits(projected: DataFrame, orfs: DataFrame, protein_lines: DataFrame)
 
 def unlisted_model_hits(hits: DataFrame, labels: DataFrame) -> DataFrame:
     """Models with hits but no label row: hit and genome counts."""
-    listed = broadcast_if_small(labels.select("query_name").distinct())
+    listed = labels.select("query_name").distinct()
     return (hits.join(listed, "query_name", "left_anti")
                 .groupBy("query_name")
                 .agg(F.count(F.lit(1)).alias("n_hits"), F.count_distinct("genome").alias("n_genomes")))
@@ -39,7 +38,7 @@ def ambiguous_protein_names(orfs: DataFrame) -> DataFrame:
 
 def below_cutoff_hits(projected: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Genomes holding hits under their model's trusted cutoff: ``genome, n_below, n_hits``."""
-    cutoffs = broadcast_if_small(model_cutoffs(catalogue))
+    cutoffs = model_cutoffs(catalogue)
     below = F.col("tc_seq").isNotNull() & (F.col("full_score") < F.col("tc_seq"))
     return (projected.join(cutoffs, "query_name", "left")
                      .groupBy("genome")
@@ -49,7 +48,7 @@ def below_cutoff_hits(projected: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def model_hit_counts(hits: DataFrame, labels: DataFrame) -> DataFrame:
     """Per model: hits, genomes, best score, smallest E-value and whether it is labelled."""
-    listed = broadcast_if_small(labels.select("query_name").distinct().withColumn("labelled", F.lit(True)))
+    listed = labels.select("query_name").distinct().withColumn("labelled", F.lit(True))
     per_model = hits.groupBy("query_name").agg(
         F.count(F.lit(1)).alias("n_hits"),
         F.count_distinct("genome").alias("n_genomes"),

@@ -32,7 +32,7 @@ from genehood.operators import gene_calls, hits as hit_ops, inventory, layout, n
 from genehood.plans.analysis import Analysis, FileAnalysis
 from genehood.session import fresh_dir, materialize
 from genehood.sources import fasta, hit_tables, orf_tables
-from genehood.sources.tsv import write_tsv
+from genehood.sources.tsv import partition_value, write_tsv
 
 MANIFEST = T.StructType([
     T.StructField("stage", T.StringType()),
@@ -92,6 +92,11 @@ class RunLayout:
     def tracks(self) -> str:
         return self.path("tracks")
 
+    def outputs(self, stage: str) -> list[tuple[str, str]]:
+        """Folders a stage writes per genome, with the column that names the genome in them."""
+        return {GENE_CALLS: [(self.orfs, "genome_part"), (self.proteins, "genome")],
+                HIT_TABLES: [(self.hits, "genome")]}[stage]
+
     def work(self, label: str) -> str:
         return self.path(f"work/{label}-{uuid.uuid4().hex[:12]}")
 
@@ -101,7 +106,10 @@ def _missing(exc: AnalysisException) -> bool:
 
 
 def finished_genomes(spark: SparkSession, run: RunLayout, stage: str) -> DataFrame:
-    """Genomes whose ``stage`` output an earlier attempt committed."""
+    """Genomes whose ``stage`` output an earlier attempt committed and which still exists.
+
+    A genome without any row has no output folder and is done again, which costs nothing.
+    """
     try:
         manifest = spark.read.schema(MANIFEST).parquet(run.manifest)
         manifest.limit(0).collect()
@@ -109,7 +117,21 @@ def finished_genomes(spark: SparkSession, run: RunLayout, stage: str) -> DataFra
         if not _missing(exc):
             raise
         manifest = spark.createDataFrame([], MANIFEST)
-    return manifest.filter(F.col("stage") == stage).select("genome").distinct()
+    finished = manifest.filter(F.col("stage") == stage).select("genome").distinct()
+    for folder, column in run.outputs(stage):
+        finished = finished.join(_written_genomes(spark, folder, column), "genome", "left_semi")
+    return finished
+
+
+def _written_genomes(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """Genomes with files below ``folder``, from the file names alone."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        return files.select(partition_value(F.col("path"), column).alias("genome")).distinct()
+    except AnalysisException as exc:
+        if not _missing(exc):
+            raise
+        return spark.createDataFrame([], "genome string")
 
 
 def _pending(spark: SparkSession, run: RunLayout, stage: str, genomes: DataFrame) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genehood.functions.text import rstrip_ws
-from genehood.operators.joins import broadcast_if_small
 from genehood.operators.ordered import DEFAULT_BLOCK
-from genehood.sources.tsv import cluster_by_partition
+from genehood.sources.tsv import cluster_by_partition, file_path_column
 
 WRAP_WIDTH = 75
 
@@ -33,9 +32,9 @@ def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK, only: DataFrame
     ``line_no`` of the record's header line.  The result does not depend on
     how the lines are split into files or partitions.
 
-    ``only`` (``path, record_no``) limits the result to those records.  When
-    it is small enough to broadcast, the other records' lines are dropped
-    right after the block-local tagging, before any text is regrouped.
+    ``only`` (``path, record_no``) limits the result to those records.  Of the
+    others just the header lines are regrouped; they show where a record that
+    continues in a later block ends.
     """
     text = (lines.select("path", "line_no", rstrip_ws(F.col("line")).alias("text"))
                  .filter(F.col("text") != ""))
@@ -45,16 +44,16 @@ def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK, only: DataFrame
     tagged = (text.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block)).cast("long"))
                   .withColumn("_start", F.max(F.when(is_header, F.col("line_no"))).over(within)))
     if only is not None:
-        wanted = broadcast_if_small(only.select("path", F.col("record_no").alias("_start"))
-                                        .distinct().withColumn("_keep", F.lit(True)))
+        wanted = (only.select("path", F.col("record_no").alias("_start"))
+                      .distinct().withColumn("_keep", F.lit(True)))
         tagged = (tagged.join(wanted, ["path", "_start"], "left")
-                        .filter(F.col("_start").isNull() | F.col("_keep"))
+                        .filter(F.col("_start").isNull() | F.col("_keep") | is_header)
                         .drop("_keep"))
 
     # One fragment per (block, record): the record's lines inside this block.
     # A NULL _start marks lines continuing a record begun in an earlier block.
     fragments = (tagged.groupBy("path", "_blk", "_start").agg(
-        F.max(F.when(is_header, F.substring("text", 2, 1 << 30))).alias("header"),
+        F.max(F.when(is_header, F.expr("substring(text, 2)"))).alias("header"),
         F.array_join(
             F.transform(
                 F.array_sort(F.collect_list(
@@ -97,7 +96,7 @@ def header_records(lines: DataFrame) -> DataFrame:
     """
     return (lines.filter(F.col("line").startswith(">"))
                  .select("path", F.col("line_no").alias("record_no"),
-                         F.substring(rstrip_ws(F.col("line")), 2, 1 << 30).alias("header")))
+                         F.regexp_replace(rstrip_ws(F.col("line")), "^>", "").alias("header")))
 
 
 def read_fasta(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -112,11 +111,10 @@ def read_fasta_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     read by many tasks.  Returns ``path, header, sequence``.
     """
     raw = (spark.read.option("lineSep", "\n>").text(paths)
-                .select(F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", ""))
-                        .alias("path"),
+                .select(F.regexp_replace(file_path_column(), "^file:(//)?", "").alias("path"),
                         F.regexp_replace("value", "^>", "").alias("value")))
     parts = F.split(F.col("value"), "\n")
-    body = F.filter(F.transform(F.slice(parts, 2, 1 << 30), rstrip_ws),
+    body = F.filter(F.transform(F.slice(parts, 2, F.size(parts)), rstrip_ws),
                     lambda x: x != "")
     return (raw.filter(F.col("value").rlike(r"\S"))
                .select("path",

@@ -88,7 +88,7 @@ def read_hits_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """
     schema = T.StructType([T.StructField("genome", T.StringType())] + schemas.HITS.fields[1:])
     names = dict(zip(schemas.HIT_COLUMNS, schemas.HIT_FILE_COLUMNS))
-    raw = read_named_tsv(spark, paths, schema, names)
+    raw = read_named_tsv(spark, paths, schema, names, optional=["genome"])
     genome = F.coalesce(F.col("genome"), partition_value(F.col("path"), "genome"),
                         genome_of_path(F.col("path"), "hits"))
     return raw.select(genome.alias("genome"), *schemas.HIT_COLUMNS)

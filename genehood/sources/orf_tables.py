@@ -34,6 +34,6 @@ def read_orf_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
     Genome names stay text (a genome named ``007`` stays ``007``).
     """
-    raw = read_named_tsv(spark, paths, schemas.ORFS, FILE_NAMES)
+    raw = read_named_tsv(spark, paths, schemas.ORFS, FILE_NAMES, optional=["genome"])
     genome = F.coalesce(F.col("genome"), partition_value(F.col("path"), "genome_part"))
     return raw.select(genome.alias("genome"), "protein", "start_bp", "end_bp", "strand")

@@ -80,12 +80,14 @@ def read_named_tsv(
     paths: str | Sequence[str],
     schema: T.StructType,
     file_names: Mapping[str, str] | None = None,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Read tab-separated files, binding each file's columns by its header.
 
     ``schema`` gives the output columns and types; ``file_names`` maps an
-    output column to the name its file header uses when they differ.  Columns
-    missing from a file come back NULL.  Returns ``path`` plus the schema's
+    output column to the name its file header uses when they differ.  Other
+    columns of a file are ignored; ``optional`` ones it lacks come back NULL.  A
+    file without a header naming all the rest fails the job.  Returns ``path`` plus the schema's
     columns; values that do not parse as their type become NULL.
     """
     file_names = dict(file_names or {})
@@ -93,13 +95,14 @@ def read_named_tsv(
     lines = (spark.read.text(paths)
                   .select(file_path_column().alias("path"),
                           F.split(F.regexp_replace("value", "\r$", ""), "\t", -1).alias("_f")))
-    wanted_arr = F.array(*[F.lit(n) for n in wanted])
-    # A header line names only known columns, and names all of them but a few optional ones.
-    is_header = (F.size(F.array_except("_f", wanted_arr)) == 0) & (F.size(F.array_distinct("_f")) == F.size("_f"))
+    required = F.array(*[F.lit(n) for f, n in zip(schema.fields, wanted) if f.name not in optional])
+    is_header = F.size(F.array_except(required, "_f")) == 0
     headers = lines.filter(is_header).select("path", F.col("_f").alias("_h")).dropDuplicates(["path"])
     blank = (F.size("_f") == 1) & (F.get("_f", 0) == "")
     rows = lines.filter(~is_header & ~blank)
-    bound = rows.join(headers, "path", "inner")
+    no_header = F.raise_error(F.concat(F.lit("no header with the required columns in "), F.col("path")))
+    bound = rows.join(headers, "path", "left").filter(
+        F.when(F.col("_h").isNull(), no_header.cast("boolean")).otherwise(True))
     cols = []
     for field, name in zip(schema.fields, wanted):
         idx = F.array_position("_h", F.lit(name))

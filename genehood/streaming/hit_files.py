@@ -28,9 +28,11 @@ from genehood import schemas
 from genehood.functions.paths import genome_of_path
 from genehood.operators import hits as hit_ops, neighbors
 from genehood.plans.upsert import merge_genomes, read_genome_table
+from genehood.session import remove_dir
 from genehood.sources.hit_tables import split_hit_lines
 
-STORED_HITS = T.StructType([T.StructField("genome", T.StringType()), T.StructField("path", T.StringType())]
+STORED_HITS = T.StructType([T.StructField("genome", T.StringType()), T.StructField("path", T.StringType()),
+                             T.StructField("line_no", T.LongType())]
                            + schemas.HITS.fields[1:])
 
 
@@ -65,9 +67,9 @@ def process_hit_batch(batch: DataFrame, batch_id: int, orfs: DataFrame, labels:
 
     files = batch.select("path").distinct().withColumn("genome", genome_of_path(F.col("path"), "hits"))
     genomes = files.select("genome").distinct()
-    arrived = parsed.filter("ok").select("genome", "path", *schemas.HIT_COLUMNS)
+    arrived = parsed.filter("ok").select("genome", "path", "line_no", *schemas.HIT_COLUMNS)
     kept_old = (_stored_hits(spark, tables).join(genomes, "genome", "left_semi")
-                                           .join(files.select("path"), "path", "left_anti"))
+                                           .join(batch.select("path", "line_no"), ["path", "line_no"], "left_anti"))
     # The new hits of the touched genomes are fixed in a written table before
     # their partitions are replaced, since they are computed from those partitions.
     staged = f"{tables.work}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
@@ -79,6 +81,7 @@ def process_hit_batch(batch: DataFrame, batch_id: int, orfs: DataFrame, labels:
     touched_orfs = orfs.join(genomes, "genome", "left_semi")
     annotated = hit_ops.annotate_hits(hit_ops.project_hits(new_hits), touched_orfs, labels)
     merge_genomes(neighbors.find_operons(annotated, threshold), genomes, tables.summary)
+    remove_dir(spark, staged)
 
 
 def start_hit_stream(

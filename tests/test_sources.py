@@ -72,7 +72,7 @@ def test_raw_fasta_files(spark, tmp_path):
     ("/a/plain.contigs.faa", "proteins", "plain.contigs"),
     ("/in/batch_1/X_genomic.fna", "input", "X"),
     ("/h/X_genomic_cleaned_lib.hmmtbl", "hits", "X"),
-    ("/h/mag_1.contigs_cleaned_lib.hmmtbl", "hits", "mag_1.contigs"),
+    ("/h/mag_1.contigs_cleaned_lib.hmmtbl", "hits", "mag_1.contigs_cleaned_lib"),
     ("/h/p_3_genomic_v2_genomic_cleaned_lib.hmmtbl", "hits", "p_3"),
 ])
 def test_genome_of_path(spark, path, kind, genome):
