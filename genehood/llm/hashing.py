@@ -7,10 +7,12 @@ of a polynomial over the bytes, so no Python code runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes hashed at once; bounds the memory of the running sums.
 BLOCK = 1 << 20
@@ -23,6 +25,13 @@ _BASE = 0x9E3779B97F4A7C15
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, which bounds the arrays held for their words."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 class Words(NamedTuple):
     """Words of a batch: their hashes, byte positions, and per text the range it owns.
 

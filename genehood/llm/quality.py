@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.hashing import split_words
+from genehood.llm.hashing import small_batches, split_words
 
 #: Statistics of a text as (name, usual share); each is a count over the text's words.
 #: Short texts are pulled towards the usual share, so chance does not make them outliers.
@@ -103,7 +103,7 @@ def _class_sums(rows: DataFrame) -> dict[int, np.ndarray]:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, width))
-        for batch in batches:
+        for batch in small_batches(batches):
             stats = document_statistics(batch.column("text").to_pylist())
             labels = batch.column("label").to_numpy()
             for k in (0, 1):
@@ -127,6 +127,7 @@ def score_quality(docs: DataFrame, model: Discriminant, text_col: str = "text",
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
-            yield pd.Series(model.score(document_statistics(list(texts))))
+            slices = (list(texts[low:low + 256]) for low in range(0, len(texts), 256))
+                yield pd.Series(np.concatenate([np.empty(0), *(model.score(document_statistics(t)) for t in slices)]))
 
     return docs.withColumn(score_col, score(F.col(text_col).cast("binary")))

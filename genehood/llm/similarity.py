@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genehood.llm.components import connected_components
-from genehood.llm.hashing import mix, shingle_sets
+from genehood.llm.hashing import mix, shingle_sets, small_batches
 from genehood.session import materialize
 
 #: Hash classes examined per document and size band.  Two linked documents miss each other
@@ -107,7 +107,7 @@ _EDGES: dict[int, list[int]] = {}
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = shingle_sets(batch.column("text").to_pylist(), words)
         cells = [_cells(s, percent) for s in sets]
         yield pa.RecordBatch.from_arrays([

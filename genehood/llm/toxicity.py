@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.hashing import PUNCTUATION, split_words
+from genehood.llm.hashing import PUNCTUATION, small_batches, split_words
 
 #: Common insults, whole words.
 LEXICON = ("clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron", "pathetic", "scum",
@@ -80,7 +80,7 @@ def _telling_stems(rows: DataFrame, most: int) -> np.ndarray:
     """Hashes of words and stems whose presence most favours the toxic label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1024):
             texts = batch.column("text").to_pylist()
             words = split_words(texts, PUNCTUATION, STEMS)
             labels = batch.column("label").to_numpy()
@@ -111,7 +111,7 @@ def _cast_votes(rows: DataFrame, voters: np.ndarray) -> tuple[np.ndarray, np.nda
     """The sample's vote matrix, sent to the driver as bits, and its labels."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             bits = np.packbits(votes(batch.column("text").to_pylist(), voters) > 0, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in bits], pa.binary()),
                                               batch.column("label")], ["bits", "label"])
@@ -174,6 +174,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
-            yield pd.Series(model.score(list(texts)).astype(float))
+            slices = (list(texts[low:low + 256]) for low in range(0, len(texts), 256))
+                yield pd.Series(np.concatenate([np.empty(0), *map(model.score, slices)]))
 
     return docs.withColumn(score_col, score(F.col(text_col).cast("binary")))
