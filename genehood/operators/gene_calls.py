@@ -52,6 +52,17 @@ def orf_rows(records: DataFrame, keep_order: bool = False) -> DataFrame:
     )
 
 
+def called_genes(orfs: DataFrame) -> DataFrame:
+    """ORF rows with ``scaffold`` and ``protein_id``, the gene's ordinal on it.
+
+    Both come from the protein name; names that do not end in '_' and digits are left out.
+    """
+    key = r"^(.*)_([0-9]+)$"
+    return (orfs.withColumn("scaffold", F.regexp_extract("protein", key, 1))
+                .withColumn("protein_id", F.regexp_extract("protein", key, 2).try_cast("long"))
+                .filter(F.col("protein_id").isNotNull()))
+
+
 def clean_proteins(records: DataFrame, keep_order: bool = False) -> DataFrame:
     """Proteins named by the first header field: ``genome, protein, sequence``.
 

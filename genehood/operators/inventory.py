@@ -22,6 +22,12 @@ def file_genomes(lines: DataFrame, kind: str) -> DataFrame:
                  .select("path", genome_of_path(F.col("path"), kind).alias("genome")))
 
 
+def searched_genomes(protein_lines: DataFrame, hit_lines: DataFrame) -> DataFrame:
+    """Genomes that have both a protein file and a hit table."""
+    called, searched = file_genomes(protein_lines, "proteins"), file_genomes(hit_lines, "hits")
+    return called.select("genome").intersect(searched.select("genome"))
+
+
 def genome_ids(inputs: DataFrame, protein_lines: DataFrame, hit_lines: DataFrame) -> DataFrame:
     """``path, kind, genome`` for every distinct input, protein and hit file path."""
     parts = [

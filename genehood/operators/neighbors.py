@@ -8,10 +8,11 @@ models hitting one gene, or a repeated label row, give rows at distance 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genehood import schemas
+from genehood.operators.gene_calls import called_genes
 from genehood.operators.ordered import carry_forward_max, dense_positions, neighbor_values
 
 SCAFFOLD = ["genome", "scaffold"]
@@ -154,23 +155,36 @@ def anchor_neighbourhoods(annotated: DataFrame, anchor_gene: str, t: int = 2,
                  .select(*schemas.ANNOTATED_COLUMNS, "anchor_dist"))
 
 
-def cluster_intergenic_gaps(annotated: DataFrame, t: int = 2, block: int = ORDINAL_BLOCK) -> DataFrame:
-    """Base-pair gaps between successive distinct genes of each cluster.
+def cluster_regions(clusters: DataFrame, orfs: DataFrame, flank: int = 0) -> DataFrame:
+    """Called genes from ``flank`` genes before each cluster to ``flank`` genes after it.
 
-    Clusters are those of :func:`hit_clusters`.  One row per gene after the
-    first of its cluster: ``genome, scaffold, first_protein_id`` (the cluster),
-    ``protein_id``, ``prev_protein_id`` and ``gap_bp = start_bp - previous
-    end_bp`` (negative when the genes overlap).
+    A gene near two clusters appears for each.  Clusters are laid out as gene ordinals, at most
+    a few per hit, so genes are joined by equality and never compared with every cluster of
+    their scaffold.  Adds ``first_protein_id`` and ``last_protein_id``, which name the cluster.
     """
-    tagged = cluster_rows(annotated, t, block)
-    genes = (tagged.groupBy("genome", "scaffold", "cluster_start", "protein_id")
-                   .agg(F.min("start_bp").alias("start_bp"), F.max("end_bp").alias("end_bp")))
-    with_prev = neighbor_values(genes, SCAFFOLD, ["protein_id"], "prev_protein_id", "_next", block,
-                                carry=["end_bp"])
-    return (with_prev.filter(F.col("protein_id") != F.col("cluster_start"))
-                     .select("genome", "scaffold", F.col("cluster_start").alias("first_protein_id"),
-                             "protein_id", "prev_protein_id",
-                             (F.col("start_bp") - F.col("prev_protein_id_end_bp")).alias("gap_bp")))
+    ordinals = F.sequence(F.col("first_protein_id") - flank, F.col("last_protein_id") + flank)
+    places = clusters.select("genome", "scaffold", "first_protein_id", "last_protein_id",
+                             F.explode(ordinals).alias("protein_id"))
+    return places.join(called_genes(orfs), ["genome", "scaffold", "protein_id"])
+
+
+def cluster_intergenic_gaps(annotated: DataFrame, orfs: DataFrame, t: int = 2,
+                            block: int = ORDINAL_BLOCK) -> DataFrame:
+    """Base pairs without any gene before each called gene of a cluster.
+
+    Clusters are those of :func:`hit_clusters`; all genes called between their ends count,
+    hit or not.  One row per gene after the first of its cluster: ``genome, scaffold,
+    first_protein_id`` (the cluster), ``protein_id``, ``prev_protein_id`` and ``gap_bp``, the
+    base pairs between the gene's start and the furthest end of the cluster's earlier genes
+    (0 if they touch, negative if they overlap).
+    """
+    order = Window.partitionBy("genome", "scaffold", "first_protein_id").orderBy("protein_id", "start_bp", "end_bp")
+    reached = F.max("end_bp").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (cluster_regions(hit_clusters(annotated, t, block), orfs)
+            .select("genome", "scaffold", "first_protein_id", "protein_id",
+                    F.lag("protein_id").over(order).alias("prev_protein_id"),
+                    (F.col("start_bp") - reached - 1).alias("gap_bp"))
+            .filter(F.col("prev_protein_id").isNotNull()))
 
 
 def scaffold_edge_clusters(annotated: DataFrame, orfs: DataFrame, t: int = 2,
@@ -184,13 +198,9 @@ def scaffold_edge_clusters(annotated: DataFrame, orfs: DataFrame, t: int = 2,
     ``scaffold_first`` and ``scaffold_last`` ordinals, and ``at_start`` and
     ``at_end``.
     """
-    key = r"^(.*)_([0-9]+)$"
-    called = (orfs.select("genome",
-                          F.regexp_extract("protein", key, 1).alias("scaffold"),
-                          F.regexp_extract("protein", key, 2).try_cast("long").alias("ordinal"))
-                  .filter(F.col("ordinal").isNotNull())
+    called = (called_genes(orfs)
                   .groupBy("genome", "scaffold")
-                  .agg(F.min("ordinal").alias("scaffold_first"), F.max("ordinal").alias("scaffold_last")))
+                  .agg(F.min("protein_id").alias("scaffold_first"), F.max("protein_id").alias("scaffold_last")))
     clusters = hit_clusters(annotated, t, block).select("genome", "scaffold", "first_protein_id", "last_protein_id")
     return (clusters.join(called, ["genome", "scaffold"], "inner")
                     .withColumn("at_start", F.col("first_protein_id") == F.col("scaffold_first"))

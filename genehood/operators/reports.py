@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genehood.operators.gene_calls import called_genes
 from genehood.operators.inventory import file_genomes
 from genehood.sources.models import model_cutoffs
 
@@ -160,3 +163,92 @@ def legacy_summary(with_distances: DataFrame, t: int = 2) -> DataFrame:
         "upstream_dist": F.coalesce(F.col("upstream_dist").cast("double"), F.lit(fill)),
         "downstream_dist": F.coalesce(F.col("downstream_dist").cast("double"), F.lit(fill)),
     })
+
+
+def gene_presence_matrix(kept: DataFrame, genomes: DataFrame, genes: Sequence[str]) -> DataFrame:
+    """Per genome of ``genomes`` one boolean column for each of ``genes``: whether a kept row has it.
+
+    ``other_genes`` lists the kept gene names without a column, sorted.
+    """
+    held = F.coalesce("_held", F.array().cast("array<string>"))
+    named = F.array(*[F.lit(g) for g in genes]).cast("array<string>")
+    return (genomes.select("genome").distinct()
+                   .join(kept.groupBy("genome").agg(F.collect_set("gene_name").alias("_held")), "genome", "left")
+                   .select("genome", *[F.array_contains(held, g).alias(g) for g in genes],
+                           F.array_sort(F.array_except(held, named)).alias("other_genes")))
+
+
+def cluster_completeness(clusters: DataFrame, kept: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per genome its cluster with the most labelled genes, where it lies and which genes it lacks.
+
+    Ties go to the smaller scaffold name, then to the cluster that comes first on it.
+    """
+    expected = labels.agg(F.array_sort(F.collect_set("gene_name"))).scalar()
+    fullest = (clusters.groupBy("genome")
+                       .agg(F.min(F.struct((-F.size("genes")).alias("rank"), "scaffold", "first_protein_id",
+                                           "last_protein_id", "genes")).alias("_c"))
+                       .select("genome", "_c.*"))
+    ends = (kept.select("genome", "scaffold", "protein_id", "start_bp", "end_bp")
+                .join(fullest, ["genome", "scaffold"])
+                .filter(F.col("protein_id").between(F.col("first_protein_id"), F.col("last_protein_id")))
+                .groupBy("genome", "scaffold", "first_protein_id", "last_protein_id", "genes")
+                .agg(F.min("start_bp").alias("start_bp"), F.max("end_bp").alias("end_bp"))
+                .withColumn("_expected", expected))
+    n_genes = F.size("genes").cast("long")
+    return ends.select("genome", "scaffold", "first_protein_id", "last_protein_id", "start_bp", "end_bp",
+                       n_genes.alias("n_genes"), (n_genes / F.size("_expected")).alias("completeness"),
+                       F.array_except("_expected", "genes").alias("missing_genes"))
+
+
+def candidate_cluster_genes(projected: DataFrame, orfs: DataFrame, annotated: DataFrame, kept: DataFrame,
+                            labels: DataFrame, searched: DataFrame, t: int = 2) -> DataFrame:
+    """Unlabelled models and how much more often than other genes theirs lie beside clusters.
+
+    Only genes without a labelled hit count.  Such a gene is near a cluster if a kept row lies at
+    most ``t`` genes away.  ``enrichment`` is the model's share of near genes over that of all
+    genes of the ``searched`` genomes; NULL if none is near.
+    """
+    gene = ["genome", "protein"]
+    near = (kept.select("genome", "scaffold", F.explode(F.sequence(F.col("protein_id") - t, F.col("protein_id") + t))
+                        .alias("protein_id")).distinct().withColumn("_near", F.lit(True)))
+    free = (called_genes(orfs).select(*gene, "scaffold", "protein_id").distinct()
+            .join(annotated.select(*gene), gene, "left_anti")
+            .join(near, ["genome", "scaffold", "protein_id"], "left"))
+    share = free.join(searched, "genome", "left_semi").agg(F.count("_near") / F.count(F.lit(1))).scalar()
+    hit = (projected.select("query_name", *gene).distinct()
+                    .join(labels.select("query_name"), "query_name", "left_anti"))
+    counted = hit.join(free, gene).groupBy("query_name").agg(
+        F.count(F.lit(1)).alias("n_genes"), F.count("_near").alias("n_near"),
+        F.count_distinct(F.when(F.col("_near"), F.col("genome"))).alias("n_near_genomes"))
+    return (counted.withColumn("_share", share)
+                   .withColumn("enrichment", F.col("n_near") / F.col("n_genes") / F.nullif("_share", F.lit(0.0)))
+                   .drop("_share"))
+
+
+def cluster_region_genes(regions: DataFrame, hits: DataFrame, proteins: DataFrame) -> DataFrame:
+    """Genes in and around clusters with the models that hit them and their protein sequence."""
+    gene = ["genome", "protein"]
+    models = (hits.select("genome", F.col("target_name").alias("protein"), "query_name")
+                  .groupBy(*gene).agg(F.array_sort(F.collect_set("query_name")).alias("models")))
+    return (regions.join(models, gene, "left").join(proteins.select(*gene, "sequence"), gene)
+                   .select("genome", "scaffold", "first_protein_id", "protein_id", "protein", "start_bp", "end_bp",
+                           "strand", (F.col("protein_id").between(F.col("first_protein_id"), F.col("last_protein_id")))
+                           .alias("in_cluster"),
+                           F.coalesce("models", F.array().cast("array<string>")).alias("models"), "sequence"))
+
+
+def compare_runs(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Hits that one distance summary has and another lacks, or has with other distances.
+
+    Rows are matched on genome, protein, model and gene name.  ``change`` is ``added``, ``removed``
+    or ``changed``; ``n_earlier`` and ``n_current`` count the rows of each summary.
+    """
+    hit, distances = ["genome", "protein", "query_name", "gene_name"], ["upstream_dist", "downstream_dist"]
+    both = (earlier.select(*hit, *distances, F.lit(1).alias("_e"), F.lit(0).alias("_c"))
+                   .unionByName(current.select(*hit, *distances, F.lit(0).alias("_e"), F.lit(1).alias("_c"))))
+    return (both.groupBy(*hit, *distances).agg(F.sum("_e").alias("_e"), F.sum("_c").alias("_c"))
+                .groupBy(*hit).agg(F.sum("_e").alias("n_earlier"), F.sum("_c").alias("n_current"),
+                                   F.bool_or(F.col("_e") != F.col("_c")).alias("_differs"))
+                .filter("_differs")
+                .select(*hit, F.when(F.col("n_earlier") == 0, "added").when(F.col("n_current") == 0, "removed")
+                        .otherwise("changed").alias("change"), "n_earlier", "n_current"))

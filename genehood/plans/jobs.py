@@ -22,6 +22,13 @@ from genehood.sources.tsv import write_tsv
 
 ANCHOR_GENE = "lqsA"
 
+#: Genes with a column of their own in comparative tables.
+MATRIX_GENES = ("lqsA", "lqsB", "lqsC", "lqsD", "lqsE", "lqsF", "lqsG", "lqsH",
+                "lqaK", "lqaR", "lqaT", "lqaZ", "sigX")
+
+#: Genes shown on either side of a cluster.
+FLANK = 20
+
 
 # Reading and preparing the inputs
 
@@ -151,8 +158,9 @@ def anchor_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_intergenic_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Base-pair gaps between successive distinct genes of each cluster."""
-    return neighbors.cluster_intergenic_gaps(Analysis(spark, tables_dir).annotated, DEFAULT_THRESHOLD)
+    """Base pairs without any gene before each called gene of a cluster."""
+    a = Analysis(spark, tables_dir)
+    return neighbors.cluster_intergenic_gaps(a.annotated, a.orfs, DEFAULT_THRESHOLD)
 
 
 def scaffold_edge_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,6 +308,36 @@ def cluster_protein_sequences(spark: SparkSession, tables_dir: str, out_dir: str
     return seqs
 
 
+def gene_presence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which genes the kept neighbourhoods of each searched genome hold, one column per gene."""
+    a = Analysis(spark, tables_dir)
+    return reports.gene_presence_matrix(a.kept, inventory.searched_genomes(a.protein_lines, a.hit_lines), MATRIX_GENES)
+
+
+def cluster_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genome's fullest cluster and the labelled genes it lacks."""
+    a = Analysis(spark, tables_dir)
+    return reports.cluster_completeness(neighbors.hit_clusters(a.annotated, DEFAULT_THRESHOLD), a.kept, a.labels)
+
+
+def candidate_cluster_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlabelled models whose hits lie beside clusters more often than genes in general."""
+    a = Analysis(spark, tables_dir)
+    return reports.candidate_cluster_genes(a.projected, a.orfs, a.annotated, a.kept, a.labels,
+                                           inventory.searched_genomes(a.protein_lines, a.hit_lines), DEFAULT_THRESHOLD)
+
+
+def cluster_region_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every called gene in and around each cluster, with its models and protein sequence."""
+    a = Analysis(spark, tables_dir)
+    clusters = neighbors.hit_clusters(a.annotated, DEFAULT_THRESHOLD)
+    regions = materialize(neighbors.cluster_regions(clusters, a.orfs, FLANK))
+    headers = gene_calls.clean_proteins(a.headers.withColumn("sequence", F.lit("")), keep_order=True)
+    wanted = headers.join(regions.select("genome", "protein"), ["genome", "protein"], "left_semi")
+    proteins = gene_calls.clean_proteins(fasta.fasta_records(a.protein_lines, only=wanted))
+    return reports.cluster_region_genes(regions, a.hits, proteins)
+
+
 def score_quantiles_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th score percentiles per model."""
     return sketches.score_quantiles_per_model(Analysis(spark, tables_dir).hits)

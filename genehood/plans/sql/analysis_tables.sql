@@ -152,4 +152,10 @@ clusters AS (
   SELECT genome, scaffold, min(protein_id) AS first_protein_id, max(protein_id) AS last_protein_id,
          count(*) AS n_rows, count(DISTINCT protein_id) AS n_proteins,
          list_sort(list(DISTINCT gene_name)) AS genes
-  FROM cluster_tagged GROUP BY genome, scaffold, cluster_no HAVING count(*) > 1)
+  FROM cluster_tagged GROUP BY genome, scaffold, cluster_no HAVING count(*) > 1),
+searched AS (
+  SELECT genome FROM protein_files INTERSECT SELECT genome FROM hit_files),
+called AS (
+  SELECT *, regexp_extract(protein, '^(.*)_([0-9]+)$', 1) AS scaffold,
+         TRY_CAST(regexp_extract(protein, '^(.*)_([0-9]+)$', 2) AS BIGINT) AS protein_id
+  FROM orfs WHERE regexp_matches(protein, '_[0-9]+$'))

@@ -1,13 +1,9 @@
-cluster_genes AS (
-  SELECT genome, scaffold, cluster_no, protein_id, min(start_bp) AS start_bp, max(end_bp) AS end_bp
-  FROM cluster_tagged
-  WHERE (genome, scaffold, cluster_no) IN (
-    SELECT (genome, scaffold, cluster_no) FROM cluster_tagged GROUP BY genome, scaffold, cluster_no HAVING count(*) > 1)
-  GROUP BY genome, scaffold, cluster_no, protein_id),
-cluster_gene_steps AS (
-  SELECT *, min(protein_id) OVER (PARTITION BY genome, scaffold, cluster_no) AS first_protein_id,
-            lag(protein_id) OVER w AS prev_protein_id, lag(end_bp) OVER w AS prev_end_bp
-  FROM cluster_genes
-  WINDOW w AS (PARTITION BY genome, scaffold, cluster_no ORDER BY protein_id))
-SELECT genome, scaffold, first_protein_id, protein_id, prev_protein_id, start_bp - prev_end_bp AS gap_bp
-FROM cluster_gene_steps WHERE prev_protein_id IS NOT NULL
+cluster_steps AS (
+  SELECT c.genome, c.scaffold, c.first_protein_id, o.protein_id, lag(o.protein_id) OVER w AS prev_protein_id,
+         o.start_bp - 1 - max(o.end_bp) OVER (
+           PARTITION BY c.genome, c.scaffold, c.first_protein_id ORDER BY o.protein_id, o.start_bp, o.end_bp
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_bp
+  FROM clusters c JOIN called o ON o.genome = c.genome AND o.scaffold = c.scaffold
+    AND o.protein_id BETWEEN c.first_protein_id AND c.last_protein_id
+  WINDOW w AS (PARTITION BY c.genome, c.scaffold, c.first_protein_id ORDER BY o.protein_id, o.start_bp, o.end_bp))
+SELECT * FROM cluster_steps WHERE prev_protein_id IS NOT NULL
