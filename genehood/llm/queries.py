@@ -11,6 +11,7 @@ from genehood.llm import captures
 from genehood.llm.boilerplate import drop_boilerplate_lines
 from genehood.llm.decontamination import benchmark_overlaps
 from genehood.llm.files import remove_folder
+from genehood.llm.labelled import labelled_sample
 from genehood.llm.licenses import license_report
 from genehood.llm.neighbours import build_index, search
 from genehood.llm.packing import pack_pieces, tokenize_documents, with_checksums
@@ -48,16 +49,16 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones that are not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", _held_out(3, 1))
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where("not held_out").join(labels, "doc_id"), "toxic")
+    labels = table(spark, tables_dir, "labels")
+    model = fit_toxicity(labelled_sample(docs.where("not held_out"), labels, "toxic"), "toxic")
     return _predicted(score_toxicity(docs, model), 0.7)
 
 
 def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones that are not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5, 0))
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_discriminant(docs.where("not held_out").join(labels, "doc_id"), "quality")
+    labels = table(spark, tables_dir, "labels")
+    model = fit_discriminant(labelled_sample(docs.where("not held_out"), labels, "quality"), "quality")
     return _predicted(score_quality(docs, model), 0.3)
 
 

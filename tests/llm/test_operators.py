@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from genehood.llm.labelled import labelled_sample
 from genehood.llm import captures
 from genehood.llm.boilerplate import drop_boilerplate_lines
 from genehood.llm.components import connected_components
@@ -207,3 +208,10 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     found = {(r.doc_id, r.item_id): (r.first_word, r.matched_words) for r in benchmark_overlaps(docs, benchmark).collect()}
     assert found == {(1, 8): (200, 40), (2, 8): (0, 38)}
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, None}
+
+
+def test_labelled_sample_is_bounded_and_skips_unknown_labels(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'x' AS text", "'de' AS lang")
+    labels = spark.range(1200).selectExpr("id AS doc_id", "CAST(IF(id % 10 = 0, NULL, id % 2) AS int) AS toxic")
+    assert labelled_sample(docs, labels, "toxic").count() == 900
+    assert 50 < labelled_sample(docs, labels, "toxic", max_rows=200).count() <= 200
