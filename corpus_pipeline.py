@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from genehood.llm.boilerplate import drop_boilerplate_lines
 from genehood.llm.decontamination import drop_contaminated
 from genehood.llm.files import remove_folder
+from genehood.llm.labelled import labelled_sample
 from genehood.llm.quality import fit_discriminant, score_quality
 from genehood.llm.queries import pack_texts, table
 from genehood.llm.similarity import drop_near_duplicates
@@ -20,8 +21,7 @@ from genehood.session import fresh_dir
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labelled = docs.select("doc_id", "text").join(table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
-    model = fit_discriminant(labelled, "quality")
+    model = fit_discriminant(labelled_sample(docs, table(spark, tables_dir, "labels"), "quality"), "quality")
     return score_quality(docs, model, score_col="quality_score").where("quality_score >= 0.3").drop("quality_score")
 
 
