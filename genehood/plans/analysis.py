@@ -10,12 +10,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from genehood.operators import gene_calls, hits as hit_ops, neighbors
-from genehood.session import materialize
+from genehood.session import fresh_dir, materialize, remove_dir
 from genehood.sources import fasta, hit_tables, labels as label_source, models, tables
-from genehood.sources.tsv import file_path_column
 
 DEFAULT_THRESHOLD = 2
 WIDE_THRESHOLD = 20
@@ -114,36 +112,19 @@ class FileAnalysis(Analysis):
 
     ``proteins`` are FASTA files, ``hit_tables`` raw search tables, ``libraries``
     profile-HMM files and ``labels`` a tab-separated label file; each may be a
-    folder, a glob or a list.  Raw text has no line numbers, so quarantined hit
-    lines carry none and FASTA records are read whole (split at ``\\n>``).
+    folder, a glob or a list.  Protein and hit files are first stored as line
+    tables below the shared folder, which fixes their line numbers; call
+    :meth:`close` to delete those once no derived table is needed any more.
     """
 
     def __init__(self, spark: SparkSession, proteins, hit_tables_paths, libraries, labels_path: str):
-        super().__init__(spark, "")
-        self._paths = {"proteins": proteins, "hits": hit_tables_paths, "libraries": libraries,
-                       "labels": labels_path}
+        super().__init__(spark, fresh_dir(spark, "raw-lines"))
+        self._paths = {tables.PROTEIN_LINES: proteins, tables.HIT_LINES: hit_tables_paths,
+                       "libraries": libraries, "labels": labels_path}
 
-    def _text(self, key: str) -> DataFrame:
-        return self.spark.read.text(self._paths[key]).select(
-            file_path_column().alias("path"), F.lit(None).cast("long").alias("line_no"),
-            F.col("value").alias("line"))
-
-    @cached_property
-    def protein_lines(self) -> DataFrame:
-        return self._text("proteins")
-
-    @cached_property
-    def hit_lines(self) -> DataFrame:
-        return self._text("hits")
-
-    @cached_property
-    def records(self) -> DataFrame:
-        raw = fasta.read_fasta_files(self.spark, self._paths["proteins"])
-        return raw.select("path", F.lit(None).cast("long").alias("record_no"), "header", "sequence")
-
-    @cached_property
-    def headers(self) -> DataFrame:
-        return self.records.select("path", "record_no", "header")
+    def _read(self, name: str) -> DataFrame:
+        tables.file_lines(self.spark, self._paths[name]).write.parquet(f"{self.tables_dir}/{name}.parquet")
+        return super()._read(name)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -152,3 +133,7 @@ class FileAnalysis(Analysis):
     @cached_property
     def catalogue(self) -> DataFrame:
         return models.read_model_files(self.spark, self._paths["libraries"])
+
+    def close(self) -> None:
+        """Delete the stored line tables."""
+        remove_dir(self.spark, self.tables_dir)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genehood import schemas
+from genehood.functions.paths import genome_of_path
 from genehood.operators import gene_calls, hits as hit_ops, inventory, layout, neighbors
 from genehood.plans.analysis import Analysis, FileAnalysis
 from genehood.session import fresh_dir, materialize
@@ -146,6 +147,12 @@ def _record_finished(todo: DataFrame, run: RunLayout, stage: str) -> None:
     todo.select(F.lit(stage).alias("stage"), "genome").write.mode("append").parquet(run.manifest)
 
 
+def _lines_of(lines: DataFrame, kind: str, genomes: DataFrame) -> DataFrame:
+    """Lines of the files that belong to ``genomes``."""
+    return (lines.withColumn("genome", genome_of_path(F.col("path"), kind))
+                 .join(genomes, "genome", "left_semi").drop("genome"))
+
+
 def run_gene_calls(analysis: Analysis, run: RunLayout) -> DataFrame:
     """Stage 1 for unfinished genomes: ORF tables and cleaned protein FASTA.
 
@@ -155,29 +162,28 @@ def run_gene_calls(analysis: Analysis, run: RunLayout) -> DataFrame:
     todo = _pending(spark, run, GENE_CALLS, inventory.file_genomes(analysis.protein_lines, "proteins"))
     orfs = gene_calls.orf_rows(analysis.headers, keep_order=True).join(todo, "genome", "left_semi")
     orf_tables.write_orf_tables(orfs, run.orfs, order="record_no")
-    proteins = gene_calls.clean_proteins(analysis.records, keep_order=True).join(todo, "genome", "left_semi")
+    # Lines are filtered before records are put together, so finished genomes cost no shuffle.
+    lines = _lines_of(analysis.protein_lines, "proteins", todo)
+    proteins = gene_calls.clean_proteins(fasta.fasta_records(lines), keep_order=True)
     fasta.write_fasta_files(proteins, run.proteins, replace_partitions=True)
     _record_finished(todo, run, GENE_CALLS)
     return todo
 
 
 def run_hit_tables(analysis: Analysis, run: RunLayout) -> DataFrame:
-    """Stage 2 for unfinished genomes: typed hit tables; malformed lines quarantined.
+    """Stage 2 for unfinished genomes: typed hit tables.  The quarantine holds the
+    malformed lines of all hit files and is written whole each time.
 
     Returns the genomes processed by this attempt.
     """
     spark = analysis.spark
-    files = inventory.file_genomes(analysis.hit_lines, "hits")
-    todo = _pending(spark, run, HIT_TABLES, files)
-    todo_files = files.join(todo, "genome", "left_semi")
-    parsed = hit_tables.split_hit_lines(analysis.hit_lines.join(todo_files.select("path"), "path", "left_semi"))
-    hits = (parsed.filter("ok").select("path", "line_no", *schemas.HIT_COLUMNS)
-                  .join(todo_files, "path", "inner").select("genome", "line_no", *schemas.HIT_COLUMNS))
-    hit_tables.write_hit_tables(hits, run.hits, order="line_no")
-    bad = (parsed.filter(~F.col("ok")).select("path", "line_no", "line", "n_fields")
-                 .join(todo_files, "path", "inner"))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("genome").parquet(run.quarantine))
+    todo = _pending(spark, run, HIT_TABLES, inventory.file_genomes(analysis.hit_lines, "hits"))
+    genome = genome_of_path(F.col("path"), "hits").alias("genome")
+    parsed = hit_tables.split_hit_lines(_lines_of(analysis.hit_lines, "hits", todo))
+    hit_tables.write_hit_tables(parsed.filter("ok").select(genome, "line_no", *schemas.HIT_COLUMNS), run.hits,
+                                order="line_no")
+    bad = hit_tables.malformed_hit_lines(analysis.hit_lines)
+    bad.select("*", genome).write.mode("overwrite").parquet(run.quarantine)
     _record_finished(todo, run, HIT_TABLES)
     return todo
 
@@ -261,7 +267,10 @@ def run_pipeline(
     """A whole run from the tools' raw output files: protein FASTA, raw hit
     tables and a tab-separated label file (profile libraries are optional)."""
     analysis = FileAnalysis(spark, proteins, hit_tables_paths, libraries or [], metadata)
-    return run_analysis(analysis, out_dir, distance_threshold, anchor_gene)
+    try:
+        return run_analysis(analysis, out_dir, distance_threshold, anchor_gene)
+    finally:
+        analysis.close()
 
 
 def restart_report(analysis: Analysis) -> DataFrame:

@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 
 from genehood.functions.text import rstrip_ws
 from genehood.operators.ordered import DEFAULT_BLOCK
-from genehood.sources.tsv import cluster_by_partition, file_path_column
+from genehood.session import materialize
+from genehood.sources.tables import file_lines
+from genehood.sources.tsv import cluster_by_partition
 
 WRAP_WIDTH = 75
 
@@ -105,21 +107,8 @@ def read_fasta(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 
 
 def read_fasta_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per FASTA record of raw text files (plain or compressed).
-
-    Files are split at ``\\n>`` so each row is one record and large files are
-    read by many tasks.  Returns ``path, header, sequence``.
-    """
-    raw = (spark.read.option("lineSep", "\n>").text(paths)
-                .select(F.regexp_replace(file_path_column(), "^file:(//)?", "").alias("path"),
-                        F.regexp_replace("value", "^>", "").alias("value")))
-    parts = F.split(F.col("value"), "\n")
-    body = F.filter(F.transform(F.slice(parts, 2, F.size(parts)), rstrip_ws),
-                    lambda x: x != "")
-    return (raw.filter(F.col("value").rlike(r"\S"))
-               .select("path",
-                       rstrip_ws(F.get(parts, 0)).alias("header"),
-                       F.array_join(body, "").alias("sequence")))
+    """One row per FASTA record of raw text files (plain or compressed): ``path, header, sequence``."""
+    return read_fasta(materialize(file_lines(spark, paths)))
 
 
 def fasta_lines(

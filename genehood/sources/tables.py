@@ -8,10 +8,13 @@ Text inputs are kept as line tables ``(path, line_no, line)``: ``faa_lines``
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from genehood.sources.tsv import file_path_column
 
 PROTEIN_LINES = "faa_lines"
 HIT_LINES = "tbl_lines"
@@ -25,6 +28,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def file_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Raw text files (plain or compressed) as a line table.
+
+    ``line_no`` increases through a file and skips values where another task reads on.
+    It depends on how the files are split, so store the result before reading it twice.
+    """
+    return spark.read.text(paths).select(file_path_column().alias("path"),
+                                         F.monotonically_increasing_id().alias("line_no"),
+                                         F.col("value").alias("line"))
+
+
 def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
     """UNION ALL of per-genome tables with the same columns, matched by name.
 

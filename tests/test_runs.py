@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from genehood import schemas
 from genehood.plans import run as run_plan
 from genehood.plans.analysis import Analysis
 from genehood.plans.upsert import merge_genomes, read_genome_table
+from genehood.sources.tables import file_lines
 from genehood.streaming.gene_calls import start_gene_call_stream
 from genehood.streaming.hit_files import read_hit_stream_summary, start_hit_stream
 from tests.builders import hit_file, lines_df, protein_file, write_tables
@@ -70,6 +72,8 @@ def test_empty_inputs_give_empty_tables(spark, tmp_path):
     empty = write_tables(spark, str(tmp_path / "empty"))
     summary = run_plan.gene_cluster_run(spark, empty, str(tmp_path / "run"))
     assert summary.count() == 0 and summary.columns == schemas.SUMMARY_COLUMNS
+    quarantine = spark.read.parquet(str(tmp_path / "run" / "quarantine"))
+    assert quarantine.columns == ["path", "line_no", "line", "n_fields", "genome"] and quarantine.count() == 0
 
 
 def test_merges_replace_whole_genomes(spark, tables, tmp_path):
@@ -124,3 +128,35 @@ def test_run_from_raw_files_equals_run_from_tables(spark, tables, tmp_path):
     got = run_plan.run_pipeline(spark, str(raw / "faa"), str(raw / "tbl"), str(raw / "labels.tsv"),
                                 str(tmp_path / "out"))
     assert _sorted(got) == _sorted(Analysis(spark, tables).summary(-1))
+
+
+def test_raw_run_keeps_odd_names_compressed_files_and_record_order(spark, tables, tmp_path):
+    """File names, and the text before the first header, are made up for the test."""
+    for folder, files in (("faa", _faa(GENOMES)), ("tbl", _tbl(GENOMES))):
+        (tmp_path / folder).mkdir()
+        for path, text in files.items():
+            text = "made-up note\n" + text if folder == "faa" else text
+            name = tmp_path / folder / ("a+b %41 " + path.rsplit("/", 1)[1])
+            if "gB" in path:
+                (name.parent / f"{name.name}.gz").write_bytes(gzip.compress(text.encode()))
+            else:
+                name.write_text(text)
+    (tmp_path / "labels.tsv").write_text("hmm_name\tgene\tcolor\n" + "".join(f"{m}\t{g}\t{c or ''}\n" for g, c, m in LABELS))
+    files = {kind: [str(f) for f in (tmp_path / kind).iterdir()] for kind in ("faa", "tbl")}
+    got = run_plan.run_pipeline(spark, files["faa"], files["tbl"], str(tmp_path / "labels.tsv"), str(tmp_path / "out"))
+    want = Analysis(spark, tables).summary(-1).withColumn("genome", F.concat(F.lit("a+b %41 "), "genome"))
+    assert _sorted(got) == _sorted(want)
+    written = "".join(p.read_text() for p in (tmp_path / "out" / "proteins").glob("*gA*/part-*"))
+    assert [line for line in written.splitlines() if line[0] == ">"] == [">c_1_1", ">c_1_2", ">c_1_9"]
+
+
+def test_raw_lines_keep_their_order_over_many_splits(spark, tmp_path):
+    (tmp_path / "long.faa").write_text("".join(f"{i}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = file_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 5
+        assert [int(r.line) for r in sorted(lines.collect(), key=lambda r: r.line_no)] == list(range(20_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
