@@ -13,8 +13,9 @@ from genehood.llm.boilerplate import drop_boilerplate_lines
 from genehood.llm.decontamination import drop_contaminated
 from genehood.llm.files import remove_folder
 from genehood.llm.labelled import labelled_sample
+from genehood.llm.packing import pack_pieces, tokenize_documents
 from genehood.llm.quality import fit_discriminant, score_quality
-from genehood.llm.queries import pack_texts, table
+from genehood.llm.queries import table, tokenizer_path
 from genehood.llm.similarity import drop_near_duplicates
 from genehood.session import fresh_dir
 
@@ -41,8 +42,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return pack_texts(docs)
+    """Place the documents' tokens in training sequences; the pieces hold their token ids."""
+    return pack_pieces(tokenize_documents(docs, tokenizer_path()))
 
 
 STAGES = [

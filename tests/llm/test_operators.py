@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from genehood.llm.labelled import labelled_sample
 from genehood.llm import captures
 from genehood.llm.boilerplate import drop_boilerplate_lines
@@ -171,6 +172,16 @@ def test_packing(spark):
     assert joined == [*whole.encode(texts[2], add_special_tokens=False).ids, 1]
 
 
+def test_pipeline_ends_in_sequences_of_tokens(spark, scratch):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {1: " ".join(words(30, 5)), 2: " ".join(words(4, 6))}
+    pieces = corpus_pipeline.pack(spark, spark.createDataFrame([*texts.items()], "doc_id long, text string"), scratch)
+    assert {p.doc_id: p.ids for p in pieces.collect()} == {
+        i: [*whole.encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
+
+
 def test_plan_uses_every_piece_in_few_sequences():
     pick = random.Random(3)
     counts = {length: pick.randint(1, 50) for length in pick.sample(range(1, 1001), 300)}
