@@ -101,13 +101,11 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shuffle all documents into 24 shards of equal row counts."""
+    """Shuffle all documents into 24 shards of equal row counts, and size and digest what each slot holds."""
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(docs, 24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return shuffle_into_shards(table(spark, tables_dir, "documents"), 24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from genehood.session import materialize
 
-#: Rows of a source partition group go to one local permutation; so many groups at most.
+#: Each source partition permutes its own rows; more partitions than this are joined first.
 MAX_SOURCES = 1024
 #: Rows of a shard that one task permutes; larger shards consist of several such blocks.
 BLOCK_ROWS = 4_000_000
@@ -27,25 +27,26 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     spark = rows.sparkSession
     part, row = "__source_part", "__source_row"
-    placed = materialize(rows.withColumn(part, F.pmod(F.spark_partition_id(), F.lit(MAX_SOURCES)))
-                         .withColumn(row, F.monotonically_increasing_id()))
+    draw = lambda step: F.xxhash64(F.lit(seed), F.lit(step), F.col(row))
+    # Permuted where they are, the rows travel only once, to their block.
+    placed = materialize(rows.coalesce(MAX_SOURCES).withColumn(part, F.spark_partition_id())
+                         .withColumn(row, F.monotonically_increasing_id())
+                         .withColumn("__draw", draw(1)).sortWithinPartitions("__draw", row).drop("__draw")
+                         .withColumn("__rank", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1))
     counts = {r[part]: r["count"] for r in placed.groupBy(part).count().collect()}
     blocks = shard_blocks(sum(counts.values()), shards)
     sent = communication_matrix(list(counts.values()), [b["rows"] for b in blocks], seed)
-    deals = [{"source": source, "ends": np.cumsum(line).tolist()} for source, line in zip(counts, sent)]
+    deals = [{"__source": source, "__ends": np.cumsum(line).tolist()} for source, line in zip(counts, sent)]
     table = lambda records, schema: spark.range(1).select(
         F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")))
-    draw = lambda step: F.xxhash64(F.lit(seed), F.lit(step), F.col(row))
-    rank = F.expr("row_number() OVER (PARTITION BY __source_part ORDER BY __draw, __source_row)")
-    dealt = (placed.withColumn("__draw", draw(1)).withColumn("__rank", rank)
-             .join(table(deals, "source:int,ends:array<bigint>"), F.col(part) == F.col("source"))
-             .withColumn("__block", F.size(F.filter("ends", lambda end: end < F.col("__rank"))))
+    dealt = (placed.join(table(deals, "__source:int,__ends:array<bigint>"), F.col(part) == F.col("__source"))
+             .withColumn("__block", F.size(F.filter("__ends", lambda end: end < F.col("__rank"))))
              .withColumn("__draw", draw(2)))
     slot = F.expr("row_number() OVER (PARTITION BY __block ORDER BY __draw, __source_row)") - 1
-    return (dealt.withColumn("__slot", slot)
-            .join(table(blocks, "block:int,shard:int,first:bigint,rows:bigint"), F.col("__block") == F.col("block"))
-            .select(*[placed[f"`{c}`"] for c in rows.columns], F.col("shard"),
-                    (F.col("first") + F.col("__slot")).alias("slot")))
+    targets = table(blocks, "block:int,shard:int,first:bigint").toDF("__target", "__shard", "__first")
+    return (dealt.withColumn("__slot", slot).join(targets, F.col("__block") == F.col("__target"))
+            .select(*[placed[f"`{c}`"] for c in rows.columns], F.col("__shard").alias("shard"),
+                    (F.col("__first") + F.col("__slot")).alias("slot")))
 
 
 def shard_blocks(total: int, shards: int, block_rows: int = BLOCK_ROWS) -> list[dict[str, int]]:

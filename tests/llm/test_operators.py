@@ -5,6 +5,7 @@ All texts, labels and pages here are made up for the tests.
 
 import os
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from genehood.llm.labelled import labelled_sample
-from genehood.llm import captures
+from genehood.llm import captures, queries
 from genehood.llm.boilerplate import drop_boilerplate_lines
 from genehood.llm.components import connected_components
 from genehood.llm.decontamination import benchmark_overlaps, drop_contaminated
@@ -209,6 +210,14 @@ def test_shards_are_exact_and_uniform(spark):
     assert sent.sum(axis=1).tolist() == [2 * 10**9, 10**6] and sent.sum(axis=0).tolist() == [10**9, 10**9 + 10**6]
 
 
+def test_shards_hold_the_texts(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, "één", "a"), (2, None, "a")], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    marked = lambda rows, shards: shuffle_into_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+    monkeypatch.setattr(queries, "shuffle_into_shards", marked)
+    found = {r.doc_id: (r.size, r.text_crc32) for r in queries.shard_documents(spark, scratch).collect()}
+    assert found == {1: (14, crc32("één!".encode())), 2: (8, 0)}
+
+
 def test_benchmark_overlaps_tolerate_replaced_words(spark):
     item = words(40, 99)
     changed = [("other" if i in (11, 30) else w) for i, w in enumerate(item)]
