@@ -55,18 +55,17 @@ def tokenize_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, en
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Put ``ids_crc32``, of the ids as little-endian 32-bit numbers, in the place of ``ids``."""
-    kept = [c for c in pieces.columns if c != "ids"]
+    columns = {"ids_crc32" if c == "ids" else c: "long" if c == "ids" else pieces.schema[c].dataType.simpleString()
+               for c in pieces.columns}
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
             values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            found = [crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.int64())],
-                                             [*kept, "ids_crc32"])
+            found = pa.array([crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([found if c == "ids_crc32" else batch.column(c) for c in columns], [*columns])
 
-    schema = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in kept)
-    return pieces.mapInArrow(sums, f"{schema}, ids_crc32 long")
+    return pieces.mapInArrow(sums, ", ".join(f"`{c}` {kind}" for c, kind in columns.items()))
 
 
 def encode_texts(texts: list[str | None], tokenizer: str) -> Iterator[np.ndarray]:

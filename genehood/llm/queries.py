@@ -92,12 +92,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences of 4,096."""
-    return pack_texts(table(spark, tables_dir, "documents"))
-
-
-def pack_texts(docs: DataFrame) -> DataFrame:
-    return pack_pieces(with_checksums(tokenize_documents(docs, tokenizer_path())))
+    """Place every document's tokens in training sequences of 4,096, with a checksum of each placed piece."""
+    return with_checksums(pack_pieces(tokenize_documents(table(spark, tables_dir, "documents"), tokenizer_path())))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

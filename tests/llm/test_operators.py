@@ -183,6 +183,14 @@ def test_pipeline_ends_in_sequences_of_tokens(spark, scratch):
         i: [*whole.encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
 
 
+def test_checksums_are_those_of_packed_pieces(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, None, "a")], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    marked = lambda pieces: pack_pieces(pieces).withColumn("ids", F.concat("ids", F.array(F.lit(7))))
+    monkeypatch.setattr(queries, "pack_pieces", marked)
+    found = queries.pack_sequences(spark, scratch).collect()
+    assert [(r.sequence_id, r.offset, r.ids_crc32) for r in found] == [(0, 0, crc32(np.array([1, 7], "<u4")))]
+
+
 def test_plan_uses_every_piece_in_few_sequences():
     pick = random.Random(3)
     counts = {length: pick.randint(1, 50) for length in pick.sample(range(1, 1001), 300)}
