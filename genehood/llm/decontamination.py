@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genehood.session import materialize
@@ -16,11 +16,8 @@ MASKS = ("111010010111", "110110101011", "101101110011")
 #: Seeds of the benchmark that are broadcast at most; with more, both sides are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
-#: Places of a benchmark item that are searched for, each with every mask.
-SEED_PLACES = 8
-
-#: 64-bit cells of the table that tells which words start a benchmark seed.
-CELLS = 1024
+#: 64-bit cells of the table that tells which word pairs start a benchmark seed.
+CELLS = 8192
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6,
@@ -40,10 +37,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
     docs = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = materialize(benchmark.where(F.col(item_col).isNotNull()).select(
-        F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("item_words"),
-        F.transform(_split(F.col(item_text_col)), F.length).alias("lengths")).distinct())
+        F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("item_words")).distinct())
     item_seeds = materialize(_item_seeds(items))
-    starting = _word_filter(item_seeds)
+    known = _key_filter(item_seeds.select(F.explode("pairs").alias("key")))
+    starting = lambda k: known(_pairs(k)[0]) | known(_pairs(k)[1])
+    item_seeds = item_seeds.drop("pairs")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     words = docs.select("doc", _words(F.col("text")).alias("words"))
@@ -85,20 +83,24 @@ def _words(text: Column) -> Column:
     return F.coalesce(F.transform(_split(text), lambda word: F.xxhash64(word)), F.array().cast("array<bigint>"))
 
 
-def _word_filter(item_seeds: DataFrame) -> Callable[[Column], Column]:
-    """Whether a place in ``words`` can start a benchmark seed.
+def _pairs(k: Column) -> list[Column]:
+    """Word ``k`` with the next word and with the one after; every mask compares one of these pairs."""
+    return [F.get("words", k).bitwiseXOR(F.shiftright(F.get("words", k + step), step)) for step in (1, 2)]
+
+
+def _key_filter(keys: DataFrame) -> Callable[[Column], Column]:
+    """Whether a number may be among the ``key`` column's.
 
-    It looks the word up in a bit table of fixed size, which spares hashing most places; a
+    It looks the number up in a bit table of fixed size, which spares hashing most places; a
     larger benchmark fills the table and spares less, with the same result.
     """
-    cell = lambda word: F.shiftright(word, 6).bitwiseAND(CELLS - 1)
-    bit = lambda word: word.bitwiseAND(63).cast("int")
-    filled = item_seeds.select(cell(F.col("start")).alias("cell"), F.expr("shiftleft(1L, cast(start & 63 AS int))").alias("bit"))
+    cell = lambda key: F.shiftright(key, 6).bitwiseAND(CELLS - 1)
+    filled = keys.select(cell(F.col("key")).alias("cell"), F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
     table = [0] * CELLS
     for row in filled.groupBy("cell").agg(F.bit_or("bit").alias("bits")).collect():
         table[row.cell] = row.bits
-    cells = F.lit(table).cast("array<bigint>")
-    return lambda k: F.getbit(F.get(cells, cell(F.get("words", k)).cast("int")), bit(F.get("words", k))) == 1
+    cells = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
+    return lambda key: F.getbit(F.get(cells, cell(key).cast("int")), key.bitwiseAND(63).cast("int")) == 1
 
 
 def _places(wanted: Callable[[Column], Column] | None = None) -> Column:
@@ -116,14 +118,9 @@ def _seeds() -> Column:
 
 
 def _item_seeds(items: DataFrame) -> DataFrame:
-    """Seeds at the places of each item whose words are rarest in the benchmark, then longest."""
-    placed = (items.select("item", F.col("item_words").alias("words"), "lengths")
-              .select("item", "words", "lengths", F.explode(_places()).alias("at"))
-              .select("item", "words", "at", F.get("words", F.col("at")).alias("start"),
-                      F.get("lengths", F.col("at")).alias("length")))
-    usual = placed.groupBy("start").agg(F.count("*").alias("uses"))
-    rarest = Window.partitionBy("item", "words").orderBy("uses", F.desc("length"), "at")
-    return (placed.join(usual, "start").withColumn("turn", F.row_number().over(rarest))
-            .where(F.col("turn") <= SEED_PLACES)
-            .select("item", "start", F.col("at").alias("item_at"), F.array("at").alias("places"), "words")
-            .select("item", "start", "item_at", F.explode(_seeds()).alias("seed")))
+    """Seeds at every place of each item, with the word pairs that the place starts with."""
+    return (items.select("item", F.col("item_words").alias("words"))
+            .select("item", "words", F.explode(_places()).alias("item_at"))
+            .select("item", "item_at", F.array(*_pairs(F.col("item_at"))).alias("pairs"),
+                    F.array("item_at").alias("places"), "words")
+            .select("item", "item_at", "pairs", F.explode(_seeds()).alias("seed")))

@@ -238,6 +238,13 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, None}
 
 
+def test_benchmark_overlaps_use_every_place(spark):
+    item = [("lengthy" if i < 8 else "w") + str(i) for i in range(59)]
+    docs = spark.createDataFrame([(1, " ".join(["other"] * 20 + item[20:]), None)], DOCS)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [r.matched_words for r in benchmark_overlaps(docs, benchmark).collect()] == [39]
+
+
 def test_labelled_sample_is_bounded_and_skips_unknown_labels(spark):
     docs = spark.range(1000).selectExpr("id AS doc_id", "'x' AS text", "'de' AS lang")
     labels = spark.range(1200).selectExpr("id AS doc_id", "CAST(IF(id % 10 = 0, NULL, id % 2) AS int) AS toxic")
