@@ -31,7 +31,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
     Words are runs of letters and digits, lower-cased.  Seeds hash the words at a mask's
     positions; where document and item share a seed, the two are aligned there and compared
     word by word, so replaced words cost only themselves.  Alignments of one item, as an
-    inserted word makes them, count together.  Items shorter than a mask are not searched.
+    inserted word makes them, count together.  Items shorter than a mask are found where
+    a document holds all their words in a row.
     Null texts hold nothing; documents and items without an id are left out.
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(
@@ -49,6 +50,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
              .select("doc", F.explode(F.arrays_zip(
                  F.flatten(F.array_repeat("places", len(MASKS))).alias("at"), _seeds().alias("seed"))).alias("s"))
              .select("doc", "s.*"))
+    short = items.where(F.size("item_words").between(1, len(MASKS[0]) - 1))
+    sizes = sorted(r.size for r in short.select(F.size("item_words").alias("size")).distinct().collect())
+    if sizes:
+        first = _key_filter(short.select(F.get("item_words", F.lit(0)).alias("key")))
+        starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda k: first(F.get("words", k)))
+        seeds = seeds.union(words.where(F.size("words") > 0).select("doc", "words", starts.alias("starts"))
+                            .select("doc", F.explode(F.concat(*map(_runs, sizes))).alias("s")).select("doc", "s.*"))
     hits = seeds.join(item_seeds, "seed").select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
     aligned = materialize(hits.distinct())
     at = lambda words, k: F.get(F.col(words), k)
@@ -117,9 +125,22 @@ def _seeds() -> Column:
     return F.concat(*[one_mask(turn, mask) for turn, mask in enumerate(MASKS)])
 
 
+def _runs(size: int) -> Column:
+    """Place and seed of the runs of ``size`` words at each of ``starts``."""
+    fitting = F.filter("starts", lambda k: k + size <= F.size("words"))
+    return F.transform(fitting, lambda k: F.struct(
+        k.alias("at"), F.xxhash64(F.slice("words", k + 1, F.lit(size))).alias("seed")))
+
+
 def _item_seeds(items: DataFrame) -> DataFrame:
-    """Seeds at every place of each item, with the word pairs that the place starts with."""
-    return (items.select("item", F.col("item_words").alias("words"))
+    """Seeds at every place of each item, with the word pairs that the place starts with.
+
+    Items shorter than a mask have one seed, of all their words.
+    """
+    short = items.where(F.size("item_words").between(1, len(MASKS[0]) - 1)).select(
+        "item", F.lit(0).alias("item_at"), F.array().cast("array<bigint>").alias("pairs"),
+        F.xxhash64("item_words").alias("seed"))
+    return short.union(items.select("item", F.col("item_words").alias("words"))
             .select("item", "words", F.explode(_places()).alias("item_at"))
             .select("item", "item_at", F.array(*_pairs(F.col("item_at"))).alias("pairs"),
                     F.array("item_at").alias("places"), "words")

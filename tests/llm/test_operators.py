@@ -245,6 +245,14 @@ def test_benchmark_overlaps_use_every_place(spark):
     assert [r.matched_words for r in benchmark_overlaps(docs, benchmark).collect()] == [39]
 
 
+def test_benchmark_overlaps_find_short_items(spark):
+    rows = [(1, "Well: what is the capital of the old north?", None), (2, "what is the capital of the new north", None),
+            (3, "", None), (4, "the old north", None)]
+    benchmark = spark.createDataFrame([(1, "What is the capital of the old north"), (2, "")], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.matched_words) for r in found] == [(1, 1, 1, 8)]
+
+
 def test_labelled_sample_is_bounded_and_skips_unknown_labels(spark):
     docs = spark.range(1000).selectExpr("id AS doc_id", "'x' AS text", "'de' AS lang")
     labels = spark.range(1200).selectExpr("id AS doc_id", "CAST(IF(id % 10 = 0, NULL, id % 2) AS int) AS toxic")
