@@ -16,6 +16,9 @@ MASKS = ("111010010111", "110110101011", "101101110011")
 #: Seeds of the benchmark that are broadcast at most; with more, both sides are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
+#: So many words of an item in a row are a leak however long the item is, if so many of them match.
+STRETCH, STRETCH_MATCHED = 50, 40
+
 #: 64-bit cells of the table that tells which word pairs start a benchmark seed.
 CELLS = 8192
 
@@ -23,7 +26,7 @@ CELLS = 8192
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6,
                        id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                        item_text_col: str = "text") -> DataFrame:
-    """Documents holding at least ``coverage`` of a benchmark item's words in its order.
+    """Documents holding at least ``coverage`` of a benchmark item's words in its order, or a long stretch of it.
 
     Returns ``id_col``, ``item_col``, ``n_words`` (of the item), ``matched_words``, ``first_word``
     (where the best aligned stretch would start in the document, from 0) and ``coverage``.
@@ -67,10 +70,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
                 .select("doc", "item", "shift", F.size("item_words").alias("n_words"), matched.alias("places")))
     found = compared.groupBy("doc", "item").agg(
         F.max("n_words").alias("n_words"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("held"),
         F.max_by("shift", F.struct(F.size("places"), -F.col("shift"))).alias("first_word"))
+    found = found.withColumn("matched_words", F.size("held"))
     share = F.col("matched_words") / F.col("n_words")
-    return found.where(share >= coverage).select(
+    stretch = F.exists("held", lambda k: F.size(F.filter(
+        "held", lambda other: (other >= k) & (other < k + STRETCH))) >= STRETCH_MATCHED)
+    return found.where((share >= coverage) | stretch).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "n_words", "matched_words", "first_word",
         share.alias("coverage"))
 

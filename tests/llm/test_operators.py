@@ -253,6 +253,13 @@ def test_benchmark_overlaps_find_short_items(spark):
     assert [(r.doc_id, r.item_id, r.first_word, r.matched_words) for r in found] == [(1, 1, 1, 8)]
 
 
+def test_benchmark_overlaps_find_long_quotes(spark):
+    item = words(300, 8)
+    docs = spark.createDataFrame([(1, " ".join(item[60:230]), None), (2, " ".join(item[60:90]), None)], DOCS)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [r.doc_id for r in benchmark_overlaps(docs, benchmark).collect()] == [1]
+
+
 def test_labelled_sample_is_bounded_and_skips_unknown_labels(spark):
     docs = spark.range(1000).selectExpr("id AS doc_id", "'x' AS text", "'de' AS lang")
     labels = spark.range(1200).selectExpr("id AS doc_id", "CAST(IF(id % 10 = 0, NULL, id % 2) AS int) AS toxic")
