@@ -84,7 +84,7 @@ def _record(id: int | None, url: str | None, payload: bytes, refers_to: int | No
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if id is None else id}>",
         "WARC-Target-URI": quote(url or "", safe="%/:=&?~#+!$,;'@()*[]"),
-        "WARC-Payload-Digest": f"sha1:{b32encode(hashlib.sha1(payload).digest()).decode()}",
+        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -93,18 +93,25 @@ def _record(id: int | None, url: str | None, payload: bytes, refers_to: int | No
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _digest(payload: bytes) -> str:
+    return b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def parse_record(record: bytes) -> dict:
-    """Fields of a record: id, url, digest, refers_to, payload_bytes and, unless a revisit, payload."""
+    """Fields of a record: id, url, digest, refers_to, payload_bytes and, unless a revisit, payload.
+
+    Digest and size are those of the payload found; revisits have none and give what their headers say.
+    """
     head, _, block = gzip.decompress(record).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block.partition(b"\r\n\r\n")
     page = lambda name: int(fields[name][10:-1]) if fields.get(name, "")[10:-1] else None
-    revisit = fields["WARC-Type"] == "revisit"
+    revisit, payload = fields["WARC-Type"] == "revisit", payload[:-4]
     return {"id": page("WARC-Record-ID"), "url": fields["WARC-Target-URI"],
             "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
-            "payload": None if revisit else payload[:-4]}
+            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else _digest(payload),
+            "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]) if revisit else len(payload),
+            "payload": None if revisit else payload}
 
 
 def build_index(places: DataFrame, folder: str) -> list[tuple[tuple[str, int], str]]:

@@ -3,6 +3,7 @@
 All texts, labels and pages here are made up for the tests.
 """
 
+import gzip
 import os
 import random
 from zlib import crc32
@@ -127,6 +128,13 @@ def test_archives_round_trip(spark):
     assert [r.id for r in captures.find_captures(one, index).collect()] == [3]
 
 
+def test_records_tell_what_their_payload_is():
+    record = captures._record(1, "http://a.example.org/", b"whole page", None)
+    damaged = captures.parse_record(gzip.compress(record.replace(b"whole page", b"page")))  # corrupted for the test
+    intact = captures.parse_record(gzip.compress(captures._record(1, None, b"page", None)))
+    assert (damaged["payload_bytes"], damaged["payload_digest"]) == (4, intact["payload_digest"])
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"menu\nown line {i} {' '.join(words(9, i))}\n\n menu ", "a") for i in range(10)]
     rows += [(20, None, None), (21, "menu\nsmall site", "b"), (22, "menu", "a")]
