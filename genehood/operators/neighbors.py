@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from genehood import schemas
 from genehood.operators.gene_calls import called_genes
-from genehood.operators.ordered import carry_forward_max, dense_positions, neighbor_values
+from genehood.operators.ordered import carry_forward_max, number_rows, neighbor_values
 
 SCAFFOLD = ["genome", "scaffold"]
 
@@ -95,16 +95,14 @@ def hit_clusters(annotated: DataFrame, t: int = 2, block: int = ORDINAL_BLOCK) -
                           "n_rows", "n_proteins", "genes"))
 
 
-def genomic_order(summary: DataFrame, out: str = "position", block: int = ORDINAL_BLOCK) -> DataFrame:
+def genomic_order(summary: DataFrame, out: str = "position") -> DataFrame:
     """Number rows 1..n by genome, scaffold (binary order), ordinal, model and label.
 
     Repeated rows of one gene and model come in window order: the first copy
     carries the gap to the previous gene, later copies sit at distance 0.
     """
-    blocked = summary.withColumn("_blk", F.floor(F.col("protein_id") / F.lit(block)))
-    order = ["genome", "scaffold", *schemas.ROW_ORDER,
-             F.col("upstream_dist").desc(), F.col("downstream_dist").asc()]
-    return dense_positions(blocked, order, out, ["genome", "scaffold", "_blk"]).drop("_blk")
+    return number_rows(summary, ["genome", "scaffold", *schemas.ROW_ORDER,
+                                 F.col("upstream_dist").desc(), F.col("downstream_dist").asc()], out)
 
 
 def codirectional_clusters(annotated: DataFrame, t: int = 2, block: int = ORDINAL_BLOCK) -> DataFrame:

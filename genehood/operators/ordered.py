@@ -12,10 +12,13 @@ the data, so even a group holding a third of all rows stays cheap.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from genehood.session import materialize
+
 # Lines of one file, or gene ordinals of one scaffold, handled by one block.
 DEFAULT_BLOCK = 1 << 16
 
@@ -110,37 +113,22 @@ def neighbor_values(
     return done.unionByName(edges).drop(_BLK, "_lag_row", "_lead_row", *[f"_lag_row_{c}" for c in carry])
 
 
-def dense_positions(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    out: str = "position",
-    block_keys: Sequence[str] | None = None,
-) -> DataFrame:
-    """Number rows 1..n in the global order given by ``order``.
+def number_rows(df: DataFrame, order: Sequence[str | Column], out: str = "position") -> DataFrame:
+    """Number all rows 1..n in the global order given by ``order``.
 
-    Rows are grouped into blocks by ``block_keys`` (a prefix of ``order``
-    extended with a block of the next numeric column); each block's rows are
-    numbered inside the block.  Block offsets are running sums of per-block
-    counts in two levels: over the values of the first block key (one row
-    each, the only single-task step) and over each value's own blocks.
+    Rows are dealt to tasks by ranges of ``order``, sorted there and stored once.  A row's
+    number is its place in its partition plus the rows of the partitions before, so no task
+    sees all rows and only one count per partition reaches the driver.  Rows equal in
+    ``order`` follow each other as they were read and may lie in several partitions.
     """
-    order = list(order)
-    block_keys = list(block_keys or order[:1])
-    top, rest = block_keys[0], block_keys[1:]
-    counts = df.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"))
-    tops = counts.groupBy(top).agg(F.sum("_n").alias("_tn"))
-    tops = (tops.withColumn("_top_offset", F.coalesce(
-                F.sum("_tn").over(Window.orderBy(top).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                .drop("_tn"))
-    if rest:
-        within = Window.partitionBy(top).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)
-        counts = counts.withColumn("_block_offset", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    else:
-        counts = counts.withColumn("_block_offset", F.lit(0).cast("long"))
-    offsets = (counts.join(tops, top, "inner")
-                     .select(*block_keys, (F.col("_top_offset") + F.col("_block_offset")).alias("_offset")))
-    inner = Window.partitionBy(*block_keys).orderBy(*order)
-    return (df.withColumn("_rn", F.row_number().over(inner))
-              .join(offsets, block_keys, "inner")
-              .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long"))
-              .drop("_rn", "_offset"))
+    spark = df.sparkSession
+    order = [*order, F.col("_read")]
+    ranged = (df.withColumn("_read", F.monotonically_increasing_id())
+                .repartitionByRange(*order).sortWithinPartitions(*order).drop("_read"))
+    placed = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
+    sizes = sorted(placed.groupBy(part.alias("_part")).count().collect())
+    before = list(zip([size["_part"] for size in sizes], accumulate([0] + [size["count"] for size in sizes])))
+    offsets = spark.createDataFrame(before, "_part long, _before long")
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+                  .withColumn(out, F.col("_before") + place + 1).drop("_part", "_before", "_row"))
