@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from genehood.llm import captures
 from genehood.llm.boilerplate import drop_boilerplate_lines
+from genehood.llm.clustering import cluster_vectors
 from genehood.llm.decontamination import benchmark_overlaps
 from genehood.llm.files import remove_folder
 from genehood.llm.labelled import labelled_sample
@@ -16,6 +17,8 @@ from genehood.llm.licenses import license_report
 from genehood.llm.neighbours import build_index, search
 from genehood.llm.packing import pack_pieces, tokenize_documents, with_checksums
 from genehood.llm.quality import fit_discriminant, score_quality
+from genehood.llm.resampling import resample
+from genehood.llm.secrets import FORMS, find_secrets
 from genehood.llm.sharding import shuffle_into_shards
 from genehood.llm.similarity import similar_documents
 from genehood.llm.toxicity import fit_toxicity, score_toxicity
@@ -107,3 +110,23 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it."""
     return benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the benchmark's texts likelier than others."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=25)
+
+
+def locate_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each known form, and where all of them lie."""
+    found = find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    of = lambda *kinds: F.filter("secrets", lambda x: x["kind"].isin(*kinds))
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in FORMS],
+        F.sha2(listed(of(*FORMS)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters."""
+    return cluster_vectors(table(spark, tables_dir, "embeddings"))
