@@ -6,6 +6,8 @@ end, strand, then attributes that are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ def _int_text(col: Column) -> Column:
     return col.rlike(r"^[+-]?[0-9]+$")
 
 
-def orf_rows(records: DataFrame, keep_order: bool = False) -> DataFrame:
+def orf_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """ORF coordinates of every record: ``genome, protein, start_bp, end_bp, strand``.
 
     A header with fewer than four fields, or whose start, end or strand is not
-    an integer, fails the job with an error naming the header.  With
-    ``keep_order`` the header's ``record_no`` is kept too.
+    an integer, fails the job with an error naming the header.  Columns of
+    ``records`` named in ``keep`` follow.
     """
     header = F.col("header")
     start, end, strand = (_field(header, i) for i in (1, 2, 3))
@@ -48,7 +50,7 @@ def orf_rows(records: DataFrame, keep_order: bool = False) -> DataFrame:
         start.try_cast("long").alias("start_bp"),
         end.try_cast("long").alias("end_bp"),
         strand.try_cast("int").alias("strand"),
-        *([F.col("record_no")] if keep_order else []),
+        *keep,
     )
 
 

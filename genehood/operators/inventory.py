@@ -93,3 +93,29 @@ def incomplete_hit_files(hit_lines: DataFrame) -> DataFrame:
     return (per_file.filter(strip_ws(F.col("last_line")) != F.lit(FINISHED_MARK))
                     .select("path", genome_of_path(F.col("path"), "hits").alias("genome"),
                             "n_lines", "last_line"))
+
+
+def stored_output_gaps(expected: DataFrame, stored: DataFrame, sources: DataFrame) -> DataFrame:
+    """How the stored rows of each genome differ from the rows its source files give.
+
+    Both tables have ``genome`` and the same columns; rows match if all are equal, and repeated
+    rows count as often as they occur.  Covers every genome of ``sources`` (``genome``) and of the
+    stored rows.  ``state`` is ``unknown`` without a source file, ``whole`` if nothing is missing or
+    surplus, ``missing`` if nothing is stored, else ``partial``.
+    """
+    columns = expected.columns
+    sides = (expected.select(*columns, F.lit(1).alias("_expected"), F.lit(0).alias("_stored"))
+             .unionByName(stored.select(*columns, F.lit(0).alias("_expected"), F.lit(1).alias("_stored"))))
+    rows = sides.groupBy(*columns).agg(F.sum("_expected").alias("_e"), F.sum("_stored").alias("_s"))
+    none = F.lit(0).cast("long")
+    genomes = rows.groupBy("genome").agg(
+        F.sum("_e").alias("n_expected"), F.sum("_s").alias("n_stored"),
+        F.sum(F.greatest(F.col("_e") - F.col("_s"), none)).alias("n_missing"),
+        F.sum(F.greatest(F.col("_s") - F.col("_e"), none)).alias("n_surplus"))
+    counts = ["n_expected", "n_stored", "n_missing", "n_surplus"]
+    known = sources.select("genome").distinct().withColumn("_known", F.lit(True))
+    state = (F.when(F.col("_known").isNull(), "unknown")
+              .when((F.col("n_missing") == 0) & (F.col("n_surplus") == 0), "whole")
+              .when(F.col("n_stored") == 0, "missing").otherwise("partial"))
+    return (genomes.join(known, "genome", "full").fillna(0, counts)
+                   .select("genome", *counts, state.alias("state")))

@@ -10,21 +10,29 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from genehood.operators import gene_calls, hits as hit_ops, neighbors
+from genehood import schemas
+from genehood.functions.paths import genome_of_path
+from genehood.operators import gene_calls, hits as hit_ops, inventory, neighbors
 from genehood.session import fresh_dir, materialize, remove_dir
-from genehood.sources import fasta, hit_tables, labels as label_source, models, tables
+from genehood.sources import fasta, gene_tables, hit_tables, labels as label_source, models, tables
 
 DEFAULT_THRESHOLD = 2
 WIDE_THRESHOLD = 20
 
 
 class Analysis:
-    """Derived tables of the inputs stored in ``tables_dir`` (see :mod:`genehood.sources.tables`)."""
+    """Derived tables of the inputs stored in ``tables_dir`` (see :mod:`genehood.sources.tables`).
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``gene_table`` names a folder where :func:`~genehood.sources.gene_tables.store_gene_table`
+    put the genes of these inputs; gene coordinates then come from there.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, gene_table: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.gene_table = gene_table
 
     def _read(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.tables_dir, name)
@@ -50,6 +58,15 @@ class Analysis:
     def genome_inputs(self) -> DataFrame:
         return self._read(tables.GENOME_INPUTS)
 
+    def files(self, kind: str) -> DataFrame:
+        """``path, genome`` of the protein files (``proteins``) or hit tables (``hits``)."""
+        return inventory.file_genomes(self.protein_lines if kind == "proteins" else self.hit_lines, kind)
+
+    def lines_of(self, kind: str, files: DataFrame | None = None) -> DataFrame:
+        """The lines of ``files``, or of all files of the kind."""
+        lines = self.protein_lines if kind == "proteins" else self.hit_lines
+        return lines if files is None else tables.lines_of_files(lines, files)
+
     # Gene calls
     @cached_property
     def records(self) -> DataFrame:
@@ -62,6 +79,8 @@ class Analysis:
 
     @cached_property
     def orfs(self) -> DataFrame:
+        if self.gene_table:
+            return gene_tables.open_gene_table(self.spark, self.gene_table)
         return gene_calls.orf_rows(self.headers)
 
     @cached_property
@@ -115,6 +134,7 @@ class FileAnalysis(Analysis):
     folder, a glob or a list.  Protein and hit files are first stored as line
     tables below the shared folder, which fixes their line numbers; call
     :meth:`close` to delete those once no derived table is needed any more.
+    A restarted run lists all files, but opens only those it still needs.
     """
 
     def __init__(self, spark: SparkSession, proteins, hit_tables_paths, libraries, labels_path: str):
@@ -126,6 +146,19 @@ class FileAnalysis(Analysis):
         tables.file_lines(self.spark, self._paths[name]).write.parquet(f"{self.tables_dir}/{name}.parquet")
         return super()._read(name)
 
+    def files(self, kind: str) -> DataFrame:
+        paths = self._paths[tables.PROTEIN_LINES if kind == "proteins" else tables.HIT_LINES]
+        return tables.listed_files(self.spark, paths).select("path", genome_of_path(F.col("path"), kind).alias("genome"))
+
+    def lines_of(self, kind: str, files: DataFrame | None = None) -> DataFrame:
+        if files is None:
+            return super().lines_of(kind)
+        wanted, folder = [row.path for row in files.select("path").collect()], f"{self.tables_dir}/pending-{kind}.parquet"
+        if wanted:
+            tables.file_lines(self.spark, wanted).write.parquet(folder)
+            return self.spark.read.parquet(folder)
+        return self.spark.createDataFrame([], schemas.LINES)
+
     @cached_property
     def labels(self) -> DataFrame:
         return label_source.read_metadata_tsv(self.spark, self._paths["labels"])

@@ -18,7 +18,7 @@ from genehood.plans import run as run_plan
 from genehood.plans.analysis import DEFAULT_THRESHOLD, WIDE_THRESHOLD, Analysis
 from genehood.session import fresh_dir, materialize
 from genehood.sources import fasta, hit_tables, orf_tables
-from genehood.sources.tsv import write_tsv
+from genehood.sources.summaries import write_summary
 
 ANCHOR_GENE = "lqsA"
 
@@ -399,6 +399,5 @@ def write_tsv_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Export the distance summary (threshold 2) as tab-separated text with the
     column names earlier runs used; returns the exported rows."""
     kept = Analysis(spark, tables_dir).kept
-    write_tsv(kept.orderBy("genome", "scaffold", *schemas.ROW_ORDER), out_dir or fresh_dir(spark, "summary-tsv"),
-              schemas.SUMMARY_FILE_NAMES)
+    write_summary(kept, out_dir or fresh_dir(spark, "summary-tsv"))
     return kept

@@ -11,9 +11,10 @@ The run has two per-genome stages and a final analysis:
 
 Stage outputs are written per genome (``<stage>/<key>=<genome>/``) with dynamic
 partition overwrite, so a write replaces exactly the genomes it holds.  After
-a stage commits, its genomes are appended to a manifest.  A restarted run
-skips the genomes the manifest lists and redoes the others: output left by a
-stop before the manifest entry is simply replaced.  Final tables are
+a stage commits, the part files of its genomes are recorded in a manifest with
+their sizes.  A restarted run reads only input files of genomes whose output
+differs from that record: output left by a stop before the record, and output
+that lost a part file or was cut short since, is replaced.  Final tables are
 rewritten whole each time, never appended to.
 """
 
@@ -33,11 +34,15 @@ from genehood.operators import gene_calls, hits as hit_ops, inventory, layout, n
 from genehood.plans.analysis import Analysis, FileAnalysis
 from genehood.session import fresh_dir, materialize
 from genehood.sources import fasta, hit_tables, orf_tables
-from genehood.sources.tsv import partition_value, write_tsv
+from genehood.sources.summaries import write_summary
+from genehood.sources.tsv import partition_value
 
 MANIFEST = T.StructType([
     T.StructField("stage", T.StringType()),
     T.StructField("genome", T.StringType()),
+    T.StructField("output", T.StringType()),
+    T.StructField("files", T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
+                                                     T.StructField("bytes", T.LongType())]))),
 ])
 
 GENE_CALLS = "gene_calls"
@@ -107,10 +112,7 @@ def _missing(exc: AnalysisException) -> bool:
 
 
 def finished_genomes(spark: SparkSession, run: RunLayout, stage: str) -> DataFrame:
-    """Genomes whose ``stage`` output an earlier attempt committed and which still exists.
-
-    A genome without any row has no output folder and is done again, which costs nothing.
-    """
+    """Genomes all of whose ``stage`` outputs are as an earlier attempt recorded them."""
     try:
         manifest = spark.read.schema(MANIFEST).parquet(run.manifest)
         manifest.limit(0).collect()
@@ -118,39 +120,50 @@ def finished_genomes(spark: SparkSession, run: RunLayout, stage: str) -> DataFra
         if not _missing(exc):
             raise
         manifest = spark.createDataFrame([], MANIFEST)
-    finished = manifest.filter(F.col("stage") == stage).select("genome").distinct()
+    records = manifest.filter(F.col("stage") == stage)
+    finished = records.select("genome").distinct()
     for folder, column in run.outputs(stage):
-        finished = finished.join(_written_genomes(spark, folder, column), "genome", "left_semi")
+        present = _written_files(spark, folder, column).withColumnRenamed("files", "present")
+        same = F.coalesce("present", F.array().cast(MANIFEST["files"].dataType)) == F.col("files")
+        intact = records.filter(F.col("output") == _output_name(folder)).join(present, "genome", "left").filter(same)
+        finished = finished.join(intact, "genome", "left_semi")
     return finished
 
 
-def _written_genomes(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    """Genomes with files below ``folder``, from the file names alone."""
+def _written_files(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """The names and sizes of each genome's part files below ``folder``; their contents aren't read."""
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        return files.select(partition_value(F.col("path"), column).alias("genome")).distinct()
     except AnalysisException as exc:
         if not _missing(exc):
             raise
-        return spark.createDataFrame([], "genome string")
+        return spark.createDataFrame([], T.StructType([MANIFEST["genome"], MANIFEST["files"]]))
+    file = F.struct(F.substring_index("path", "/", -1).alias("name"), F.col("length").alias("bytes"))
+    return (files.select(partition_value(F.col("path"), column).alias("genome"), file.alias("file"))
+                 .groupBy("genome").agg(F.array_sort(F.collect_list("file")).alias("files")))
 
 
-def _pending(spark: SparkSession, run: RunLayout, stage: str, genomes: DataFrame) -> DataFrame:
-    """Genomes of ``genomes`` not finished in ``stage``, fixed in a written table."""
-    todo = genomes.select("genome").distinct().join(finished_genomes(spark, run, stage), "genome", "left_anti")
+def _pending(analysis: Analysis, run: RunLayout, stage: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The genomes not finished in ``stage``, fixed in a written table, and the lines of their files."""
+    spark = analysis.spark
+    files, finished = analysis.files(kind), finished_genomes(spark, run, stage)
     path = run.work(f"{stage}-pending")
-    todo.write.parquet(path)
-    return spark.read.parquet(path)
+    inventory.pending_genomes(files, finished).write.parquet(path)
+    todo = spark.read.schema("genome string, path string").parquet(path)
+    return todo.select("genome").distinct(), analysis.lines_of(kind, None if finished.isEmpty() else todo)
 
 
 def _record_finished(todo: DataFrame, run: RunLayout, stage: str) -> None:
-    todo.select(F.lit(stage).alias("stage"), "genome").write.mode("append").parquet(run.manifest)
+    """Record what the stage wrote for ``todo``; a genome without any row has no files."""
+    for folder, column in run.outputs(stage):
+        written = todo.join(_written_files(todo.sparkSession, folder, column), "genome", "left")
+        (written.select(F.lit(stage).alias("stage"), "genome", F.lit(_output_name(folder)).alias("output"),
+                        F.coalesce("files", F.array().cast(MANIFEST["files"].dataType)).alias("files"))
+                .write.mode("append").parquet(run.manifest))
 
 
-def _lines_of(lines: DataFrame, kind: str, genomes: DataFrame) -> DataFrame:
-    """Lines of the files that belong to ``genomes``."""
-    return (lines.withColumn("genome", genome_of_path(F.col("path"), kind))
-                 .join(genomes, "genome", "left_semi").drop("genome"))
+def _output_name(folder: str) -> str:
+    return folder.rsplit("/", 1)[1]
 
 
 def run_gene_calls(analysis: Analysis, run: RunLayout) -> DataFrame:
@@ -158,12 +171,9 @@ def run_gene_calls(analysis: Analysis, run: RunLayout) -> DataFrame:
 
     Returns the genomes processed by this attempt.
     """
-    spark = analysis.spark
-    todo = _pending(spark, run, GENE_CALLS, inventory.file_genomes(analysis.protein_lines, "proteins"))
-    orfs = gene_calls.orf_rows(analysis.headers, keep_order=True).join(todo, "genome", "left_semi")
-    orf_tables.write_orf_tables(orfs, run.orfs, order="record_no")
-    # Lines are filtered before records are put together, so finished genomes cost no shuffle.
-    lines = _lines_of(analysis.protein_lines, "proteins", todo)
+    todo, lines = _pending(analysis, run, GENE_CALLS, "proteins")
+    orf_tables.write_orf_tables(gene_calls.orf_rows(fasta.header_records(lines), keep=["record_no"]), run.orfs,
+                                order="record_no")
     proteins = gene_calls.clean_proteins(fasta.fasta_records(lines), keep_order=True)
     fasta.write_fasta_files(proteins, run.proteins, replace_partitions=True)
     _record_finished(todo, run, GENE_CALLS)
@@ -171,23 +181,31 @@ def run_gene_calls(analysis: Analysis, run: RunLayout) -> DataFrame:
 
 
 def run_hit_tables(analysis: Analysis, run: RunLayout) -> DataFrame:
-    """Stage 2 for unfinished genomes: typed hit tables.  The quarantine holds the
-    malformed lines of all hit files and is written whole each time.
+    """Stage 2 for unfinished genomes: typed hit tables.  The quarantine keeps the malformed
+    lines of finished genomes and takes in those of the others.
 
     Returns the genomes processed by this attempt.
     """
-    spark = analysis.spark
-    todo = _pending(spark, run, HIT_TABLES, inventory.file_genomes(analysis.hit_lines, "hits"))
-    genome = genome_of_path(F.col("path"), "hits").alias("genome")
-    parsed = hit_tables.split_hit_lines(_lines_of(analysis.hit_lines, "hits", todo))
-    hit_tables.write_hit_tables(parsed.filter("ok").select(genome, "line_no", *schemas.HIT_COLUMNS), run.hits,
+    todo, lines = _pending(analysis, run, HIT_TABLES, "hits")
+    parsed = hit_tables.split_hit_lines(lines).withColumn("genome", genome_of_path(F.col("path"), "hits"))
+    hit_tables.write_hit_tables(parsed.filter("ok").select("genome", "line_no", *schemas.HIT_COLUMNS), run.hits,
                                 order="line_no")
-    bad = hit_tables.malformed_hit_lines(analysis.hit_lines)
-    bad.select("*", genome).write.mode("overwrite").parquet(run.quarantine)
+    bad = parsed.filter("NOT ok").select("path", "line_no", "line", "n_fields", "genome")
+    kept = inventory.pending_genomes(_quarantined(analysis.spark, run, bad.schema), todo)
+    materialize(kept.select(*bad.columns).unionByName(bad)).write.mode("overwrite").parquet(run.quarantine)
     _record_finished(todo, run, HIT_TABLES)
     return todo
 
 
+def _quarantined(spark: SparkSession, run: RunLayout, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(run.quarantine)
+    except AnalysisException as exc:
+        if not _missing(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _stage_orfs(spark: SparkSession, run: RunLayout) -> DataFrame:
     try:
         return orf_tables.read_orf_table(spark, run.orfs)
@@ -216,8 +234,7 @@ def run_summary(analysis: Analysis, run: RunLayout, distance_threshold: int,
     annotated = materialize(hit_ops.annotate_hits(hit_ops.project_hits(hits), orfs, analysis.labels))
     neighbors.find_operons(annotated, distance_threshold).write.mode("overwrite").parquet(run.summary)
     summary = spark.read.parquet(run.summary)
-    write_tsv(summary.orderBy("genome", "scaffold", *schemas.ROW_ORDER), run.summary_tsv,
-              schemas.SUMMARY_FILE_NAMES)
+    write_summary(summary, run.summary_tsv)
     tracks = (layout.cluster_figure_data(summary, anchor_gene) if anchor_gene
               else layout.gene_tracks(summary))
     tracks.write.mode("overwrite").parquet(run.tracks)
@@ -287,6 +304,24 @@ def restart_report(analysis: Analysis) -> DataFrame:
                                          F.col("protein_path").alias("path"))))
 
 
+def check_outputs(analysis: Analysis, orfs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Compare stored gene rows and hit rows with what the input files give now.
+
+    One row per ``output`` (``orfs`` or ``hits``) and genome; see
+    :func:`~genehood.operators.inventory.stored_output_gaps`.
+    """
+    gaps = {"orfs": inventory.stored_output_gaps(analysis.orfs, orfs, analysis.files("proteins")),
+            "hits": inventory.stored_output_gaps(analysis.hits, hits, analysis.files("hits"))}
+    both = [gap.select(F.lit(name).alias("output"), "*") for name, gap in gaps.items()]
+    return both[0].unionByName(both[1])
+
+
+def check_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Which genomes of the run in ``out_dir`` are missing, partial or outdated; see :func:`check_outputs`."""
+    run = RunLayout(out_dir)
+    return check_outputs(Analysis(spark, tables_dir), _stage_orfs(spark, run), _stage_hits(spark, run))
+
+
 def resume_run(
     spark: SparkSession,
     tables_dir: str,

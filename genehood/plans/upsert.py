@@ -10,6 +10,7 @@ row, so a genome whose new result is empty still replaces its old rows;
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,3 +45,13 @@ def read_genome_table(spark: SparkSession, table_dir: str, schema: T.StructType)
     full = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
     raw = spark.read.schema(full).parquet(table_dir)
     return raw.filter(~F.col(MARKER)).select(*schema.fieldNames())
+
+
+def read_genome_table_if_any(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """As :func:`read_genome_table`; no rows where nothing has been stored yet."""
+    try:
+        return read_genome_table(spark, table_dir, schema)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

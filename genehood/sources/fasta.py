@@ -14,15 +14,15 @@ two per block) are regrouped, so the text is shuffled once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from genehood.functions.text import rstrip_ws
 from genehood.operators.ordered import DEFAULT_BLOCK
 from genehood.session import materialize
 from genehood.sources.tables import file_lines
-from genehood.sources.tsv import cluster_by_partition
 
 WRAP_WIDTH = 75
 
@@ -90,15 +90,15 @@ def fasta_records(lines: DataFrame, block: int = DEFAULT_BLOCK, only: DataFrame
     return records
 
 
-def header_records(lines: DataFrame) -> DataFrame:
-    """Only the header of every record: ``path, record_no, header``.
+def header_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Only the header of every record: ``path, record_no, header``, then the columns in ``keep``.
 
     Each header line opens exactly one record, so this needs no shuffle; it is
     all the ORF table needs.
     """
     return (lines.filter(F.col("line").startswith(">"))
                  .select("path", F.col("line_no").alias("record_no"),
-                         F.regexp_replace(rstrip_ws(F.col("line")), "^>", "").alias("header")))
+                         F.regexp_replace(rstrip_ws(F.col("line")), "^>", "").alias("header"), *keep))
 
 
 def read_fasta(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -167,17 +167,13 @@ def write_fasta_files(
 ) -> None:
     """Write FASTA text per ``key`` (one folder ``<key>=<value>/`` each).
 
-    Each row written is one whole record, so no record is ever split between
-    part files; rows are clustered by ``key`` and chunks of the last numeric
-    ``order`` column, so each value gets few files and a large one several
-    writers.
-    Within a part file records follow ``order``.  With ``replace_partitions`` only the values present in
-    ``proteins`` are replaced.
+    Each row written is one whole record, so no record is ever split between part files.  Rows
+    are dealt to tasks by ranges of ``key`` and ``order``: a value with many records is written
+    by several tasks, and its part files, read by name, give the records in ``order``.  With
+    ``replace_partitions`` only the values present in ``proteins`` are replaced.
     """
-    laid = proteins.select(key, *order, fasta_text(proteins, name, width).alias("text"))
-    numeric = [c for c in order if isinstance(laid.schema[c].dataType, T.NumericType)]
-    writer = (cluster_by_partition(laid, key, numeric[-1] if numeric else None)
-                      .sortWithinPartitions(key, *order)
+    writer = (proteins.select(key, *order, fasta_text(proteins, name, width).alias("text"))
+                      .repartitionByRange(key, *order).sortWithinPartitions(key, *order)
                       .select(key, "text")
                       .write.mode("overwrite").partitionBy(key))
     if replace_partitions:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genehood import schemas
+from genehood.sources.tsv import read_named_tsv
+
 LABEL_FILE_NAMES = {"query_name": "hmm_name", "gene_name": "gene", "color": "color"}
 
 
@@ -18,10 +21,8 @@ def read_metadata(labels: DataFrame) -> DataFrame:
 
 
 def read_metadata_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a tab-separated label file with a header row (columns in any order).
+    """Read a hand-written tab-separated label file with a header row (columns in any order).
 
-    ``comment`` is not set, since colours such as ``#7570b3`` start with '#'.
+    Quotes, backslashes and blanks belong to the values; an empty field is NULL.
     """
-    raw = (spark.read.option("sep", "\t").option("header", True)
-                .option("inferSchema", False).csv(path))
-    return read_metadata(raw)
+    return read_named_tsv(spark, path, schemas.LABELS, LABEL_FILE_NAMES, escaped=False).drop("path")

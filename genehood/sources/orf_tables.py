@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood import schemas
-from genehood.sources.tsv import cluster_by_partition, partition_value, read_named_tsv, write_tsv
+from genehood.sources.tsv import partition_value, read_named_tsv, write_tsv, write_tsv_per_value
 
 FILE_NAMES = dict(zip(["genome", "protein", "start_bp", "end_bp", "strand"], schemas.ORF_FILE_COLUMNS))
 
@@ -19,9 +19,7 @@ def write_orf_tables(orfs: DataFrame, out_dir: str, order: str | None = None) ->
     Only the genomes present in ``orfs`` are replaced.  ``order`` (for example
     the header's line number) spreads a large genome over several writers."""
     cols = ["genome", F.col("genome").alias("genome_part"), "protein", "start_bp", "end_bp", "strand"]
-    out = cluster_by_partition(orfs.select(*cols, *([order] if order else [])), "genome_part", order)
-    write_tsv(out.drop(*([order] if order else [])), out_dir, FILE_NAMES,
-              partition_by=["genome_part"], replace_partitions=True)
+    write_tsv_per_value(orfs.select(*cols, *([order] if order else [])), out_dir, "genome_part", FILE_NAMES, order)
 
 
 def write_combined_orfs(orfs: DataFrame, out_dir: str) -> None:

@@ -22,6 +22,9 @@ LIBRARY_LINES = "hmm_lines"
 GENE_LABELS = "gene_labels"
 GENOME_INPUTS = "genome_inputs"
 
+#: Files that a scan's filter names one by one.
+NAMED_FILES = 5000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table of a tables folder."""
@@ -39,10 +42,33 @@ def file_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
                                          F.col("value").alias("line"))
 
 
-def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
-    """UNION ALL of per-genome tables with the same columns, matched by name.
+def listed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``path`` of every file that reading ``paths`` would open, from the file listing alone."""
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(file_path_column().alias("path"))
+
+
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of a line table that belong to ``files`` (``path``).
+
+    Up to ``NAMED_FILES`` paths become a filter of the scan, which skips all parts of the table
+    that hold other files only.  More are matched by a join.
+    """
+    wanted = [row.path for row in files.select("path").limit(NAMED_FILES + 1).collect()]
+    if len(wanted) <= NAMED_FILES:
+        return lines.where(F.col("path").isin(wanted))
+    return lines.join(files.select("path"), "path", "left_semi")
+
+
+def union_tables(tables: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """All rows of tables that have at least ``columns``, matched by name; repeated rows stay.
 
-    Duplicates are kept.  For files, prefer one multi-path scan over a chain
-    of unions.
+    Other columns are dropped.  A table that lacks one raises ``ValueError`` with its name.
+    For many files of one kind, prefer one scan over all paths to a chain of unions.
     """
-    return reduce(lambda a, b: a.unionByName(b), tables)
+    tables = list(tables)
+    for table in tables:
+        lacking = [c for c in columns if c not in table.columns]
+        if lacking:
+            raise ValueError(f"no column {', '.join(lacking)} in a table with {', '.join(table.columns)}")
+    return reduce(DataFrame.unionByName, [table.select(*columns) for table in tables])

@@ -1,13 +1,14 @@
 """Streaming hit tables: the neighbour-filtered summary updated as hit files arrive.
 
 The source is a folder where line-table files (``path, line_no, line`` in
-Parquet) of raw hit tables land; ORFs and labels are static tables.  Each
-micro-batch:
+Parquet) of raw hit tables land, each table whole in one file; ORFs and labels are static
+tables.  Each micro-batch:
 
 1. parses its lines and quarantines malformed ones (per batch, replaced on a
    replay);
 2. replaces, in a stored hit table partitioned by genome, the rows of every
-   hit file it carries (a file that arrives again replaces its earlier copy);
+   hit table it carries (one that arrives again replaces its earlier copy whole, also
+   when it has fewer lines; of several copies in a batch the last written counts);
 3. recomputes the distance summary of exactly the genomes it touched and
    merges them into the stored summary table.
 
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from genehood import schemas
 from genehood.functions.paths import genome_of_path
 from genehood.operators import hits as hit_ops, neighbors
-from genehood.plans.upsert import merge_genomes, read_genome_table
+from genehood.plans.upsert import merge_genomes, read_genome_table, read_genome_table_if_any
 from genehood.session import remove_dir
 from genehood.sources.hit_tables import split_hit_lines
 
@@ -35,6 +36,9 @@ STORED_HITS = T.StructType([T.StructField("genome", T.StringType()), T.StructFie
                              T.StructField("line_no", T.LongType())]
                            + schemas.HITS.fields[1:])
 
+#: When and with which file a line arrived.
+ARRIVED = "_arrived"
+
 
 class HitStreamTables:
     """Folders of the stream's stored tables below ``out_dir``."""
@@ -47,20 +51,14 @@ class HitStreamTables:
         self.work = f"{base}/work"
 
 
-def _stored_hits(spark: SparkSession, tables: HitStreamTables) -> DataFrame:
-    try:
-        return read_genome_table(spark, tables.hits, STORED_HITS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], STORED_HITS)
-        raise
-
-
 def process_hit_batch(batch: DataFrame, batch_id: int, orfs: DataFrame, labels: DataFrame,
                       tables: HitStreamTables, threshold: int) -> None:
     """Apply one micro-batch of hit-table lines to the stored tables."""
     spark = batch.sparkSession
-    parsed = split_hit_lines(batch).withColumn("genome", genome_of_path(F.col("path"), "hits"))
+    batch = batch.persist()
+    copies = batch.groupBy("path").agg(F.max(ARRIVED).alias(ARRIVED))
+    lines = batch.join(copies, ["path", ARRIVED], "left_semi")
+    parsed = split_hit_lines(lines).withColumn("genome", genome_of_path(F.col("path"), "hits"))
     (parsed.filter(~F.col("ok")).select("path", "line_no", "line", "n_fields", F.lit(batch_id).alias("batch_id"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("batch_id").parquet(tables.quarantine))
@@ -68,8 +66,8 @@ def process_hit_batch(batch: DataFrame, batch_id: int, orfs: DataFrame, labels:
     files = batch.select("path").distinct().withColumn("genome", genome_of_path(F.col("path"), "hits"))
     genomes = files.select("genome").distinct()
     arrived = parsed.filter("ok").select("genome", "path", "line_no", *schemas.HIT_COLUMNS)
-    kept_old = (_stored_hits(spark, tables).join(genomes, "genome", "left_semi")
-                                           .join(batch.select("path", "line_no"), ["path", "line_no"], "left_anti"))
+    kept_old = (read_genome_table_if_any(spark, tables.hits, STORED_HITS)
+                .join(genomes, "genome", "left_semi").join(files, "path", "left_anti"))
     # The new hits of the touched genomes are fixed in a written table before
     # their partitions are replaced, since they are computed from those partitions.
     staged = f"{tables.work}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
@@ -82,6 +80,7 @@ def process_hit_batch(batch: DataFrame, batch_id: int, orfs: DataFrame, labels:
     annotated = hit_ops.annotate_hits(hit_ops.project_hits(new_hits), touched_orfs, labels)
     merge_genomes(neighbors.find_operons(annotated, threshold), genomes, tables.summary)
     remove_dir(spark, staged)
+    batch.unpersist()
 
 
 def start_hit_stream(
@@ -100,7 +99,8 @@ def start_hit_stream(
     reader = spark.readStream.schema(schemas.LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(source_dir).writeStream
+    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias(ARRIVED)
+    writer = (reader.parquet(source_dir).select("*", arrived).writeStream
               .foreachBatch(lambda df, i: process_hit_batch(df, i, orfs, labels, tables, threshold))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

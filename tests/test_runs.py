@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from genehood import schemas
+from genehood.operators.hits import locate_hits
 from genehood.plans import run as run_plan
 from genehood.plans.analysis import Analysis
 from genehood.plans.upsert import merge_genomes, read_genome_table
+from genehood.sources.gene_tables import BUCKETS, store_gene_table
 from genehood.sources.tables import file_lines
 from genehood.streaming.gene_calls import start_gene_call_stream
 from genehood.streaming.hit_files import read_hit_stream_summary, start_hit_stream
@@ -160,3 +162,51 @@ def test_raw_lines_keep_their_order_over_many_splits(spark, tmp_path):
         assert [int(r.line) for r in sorted(lines.collect(), key=lambda r: r.line_no)] == list(range(20_000))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def _parts(folder):
+    """Part files of each genome below a folder of per-genome outputs."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob("*=*/part-*")}
+
+
+@pytest.mark.parametrize("output", ["orfs", "proteins", "hits"])
+def test_restart_redoes_only_the_genome_that_lost_a_part_file(spark, tables, tmp_path, output):
+    run_plan.gene_cluster_run(spark, tables, str(tmp_path))
+    before = _parts(tmp_path / output)
+    lost = next(path for path in before if "gA" in str(path))
+    (lost.parent / "part-more.txt").write_bytes(lost.read_bytes())  # made up: a genome's second part, cut since
+    lost.unlink()
+    resumed = run_plan.gene_cluster_run(spark, tables, str(tmp_path))
+    after = _parts(tmp_path / output)
+    assert {path for path in after if "gA" not in str(path)} == {path for path in before if "gA" not in str(path)}
+    assert not [path for path in after if path == lost or path.name == "part-more.txt"]
+    assert _sorted(resumed) == _sorted(Analysis(spark, tables).summary(-1))
+
+
+def test_restart_scans_only_files_of_pending_genomes(spark, tables, tmp_path):
+    run = run_plan.RunLayout(str(tmp_path))
+    first = Analysis(spark, tables)
+    first.protein_lines = first.protein_lines.filter(~F.col("path").contains("gB_"))
+    run_plan.run_gene_calls(first, run)
+    todo, lines = run_plan._pending(Analysis(spark, tables), run, run_plan.GENE_CALLS, "proteins")
+    assert [r.genome for r in todo.collect()] == ["gB"]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(path), EqualTo(path,/calls/gB_genomic.faa)]" in plan, plan
+    assert {r.path for r in lines.collect()} == {"/calls/gB_genomic.faa"}
+
+
+def test_stored_gene_table_serves_several_analyses(spark, tables, tmp_path):
+    folder = str(tmp_path / "genes")
+    store_gene_table(Analysis(spark, tables).orfs, folder, BUCKETS)
+    want = _sorted(Analysis(spark, tables).summary(2))
+    for _ in range(2):
+        stored = Analysis(spark, tables, gene_table=folder)
+        stored.protein_lines = None  # the protein files must not be opened again
+        assert _sorted(stored.summary(2)) == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        joined = locate_hits(stored.projected, stored.orfs)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1, plan  # the hits alone are shuffled

@@ -59,6 +59,19 @@ def test_written_fasta_reads_back(spark, tmp_path):
         sorted((r.protein, r.sequence) for r in proteins.collect())
 
 
+def test_part_files_follow_record_order(spark, tmp_path):
+    """A genome written by several tasks still has its proteins in file order, part by part."""
+    lines = lines_df(spark, {"/p/g1.faa": "".join(f">a_{i}\nMK\n" for i in range(1, 2001)), "/p/g2.faa": ">b_1\nM\n"})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as for data that fills its partitions
+    try:
+        fasta.write_fasta_files(clean_proteins(fasta.fasta_records(lines, block=100), keep_order=True), str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted((tmp_path / "genome=g1").glob("part-*"))
+    assert len(parts) > 3
+    assert "".join(p.read_text() for p in parts) == "".join(f">a_{i}\nMK\n" for i in range(1, 2001))
+
+
 def test_raw_fasta_files(spark, tmp_path):
     (tmp_path / "x_genomic.faa").write_text(">p_1 # 1 # 3 # 1\r\nMK\r\nV*\r\n>p_2 # 4 # 6 # -1\r\n\r\nQQ\r\n")
     got = sorted((os.path.basename(r.path), r.header, r.sequence)
