@@ -15,6 +15,7 @@ from genehood.plans.analysis import Analysis
 from genehood.plans.upsert import merge_genomes, read_genome_table
 from genehood.sources.gene_tables import BUCKETS, store_gene_table
 from genehood.sources.tables import file_lines
+from genehood.streaming.file_changes import CHANGES, read_maintained_summary, start_change_stream
 from genehood.streaming.gene_calls import start_gene_call_stream
 from genehood.streaming.hit_files import read_hit_stream_summary, start_hit_stream
 from tests.builders import hit_file, lines_df, protein_file, write_tables
@@ -210,3 +211,56 @@ def test_stored_gene_table_serves_several_analyses(spark, tables, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1, plan  # the hits alone are shuffled
+
+
+def test_shorter_copy_of_a_hit_table_replaces_the_longer_one(spark, tables, tmp_path):
+    a = Analysis(spark, tables)
+    source, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    path = "/search/gA_genomic_cleaned_lib.hmmtbl"
+    genes = GENOMES["gA"][1]
+    for copy, hits in enumerate((genes, genes[:2])):
+        lines_df(spark, {path: hit_file(hits)}).coalesce(1).write.parquet(f"{source}/{copy}")
+        start_hit_stream(spark, f"{source}/*", a.orfs, a.labels, out, ck).awaitTermination()
+    assert [r.protein for r in read_hit_stream_summary(spark, out).orderBy("protein").collect()] == ["c_1_1", "c_1_2"]
+
+
+def _changes(spark, generation, files, withdrawn=()):
+    """Rows that announce files of one generation, with their lines."""
+    rows = [(path, generation, False, None, None) for path in files] + [(path, generation, True, None, None) for path in withdrawn]
+    rows += [(r.path, generation, False, r.line_no, r.line) for r in lines_df(spark, files).collect()]
+    return spark.createDataFrame(rows, CHANGES)
+
+
+def test_changes_in_any_order_give_the_summary_of_the_remaining_files(spark, tables, tmp_path):
+    every = {**_faa(GENOMES), **_tbl(GENOMES)}
+    table_b = next(path for path in _tbl(["gB"]))
+    shorter = {table_b: hit_file(GENOMES["gB"][1][:2]), "/search/gA_genomic_cleaned_lib.hmmtbl": ""}
+    changes = [_changes(spark, 1, every), _changes(spark, 2, shorter), _changes(spark, 3, {}, ["/calls/007_genomic.faa"])]
+    final = write_tables(spark, str(tmp_path / "final"), faa=_faa(["gA", "gB"]),
+                         tbl={**_tbl(["007"]), table_b: shorter[table_b]}, labels=LABELS)
+    want = _sorted(Analysis(spark, final).summary(20))
+    labels = Analysis(spark, tables).labels
+    for turn, order in enumerate(([0, 1, 2], [2, 1, 0, 1])):
+        source, out, ck = (str(tmp_path / f"{n}{turn}") for n in ("src", "out", "ck"))
+        for arrival, place in enumerate(order):
+            changes[place].coalesce(1).write.parquet(f"{source}/{arrival}")
+            if arrival % 2 or arrival == len(order) - 1:
+                start_change_stream(spark, f"{source}/*", labels, out, ck, threshold=20).awaitTermination()
+        assert _sorted(read_maintained_summary(spark, out)) == want
+    assert {row[0] for row in want} == {"gB"}  # gA's table came again empty, and 007's genes are withdrawn
+
+
+def test_check_run_finds_lost_rows_and_outdated_genomes(spark, tables, tmp_path):
+    out = str(tmp_path / "run")
+    run_plan.gene_cluster_run(spark, tables, out)
+    counts = {(r.output, r.genome): tuple(r)[2:] for r in run_plan.check_run(spark, tables, out).collect()}
+    assert counts == {("orfs", "gA"): (3, 3, 0, 0, "whole"), ("orfs", "gB"): (2, 2, 0, 0, "whole"),
+                      ("orfs", "007"): (2, 2, 0, 0, "whole"), ("hits", "gA"): (3, 3, 0, 0, "whole"),
+                      ("hits", "gB"): (3, 3, 0, 0, "whole"), ("hits", "007"): (2, 2, 0, 0, "whole")}
+    changed = {**GENOMES, "gB": (GENOMES["gB"][0] + [("k_5_4", 300, 390, 1)], GENOMES["gB"][1])}
+    files = {f"/calls/{g}_genomic.faa": protein_file(changed[g][0]) for g in ("gB", "007")} | {"/calls/new.faa": protein_file([("n_1", 1, 9, 1)])}
+    newer = write_tables(spark, str(tmp_path / "newer"), faa=files, tbl=_tbl(["gA"]) | {"/search/empty_genomic_cleaned_lib.hmmtbl": "# [ok]\n"},
+                         labels=LABELS)
+    counts = {(r.output, r.genome): tuple(r)[2:] for r in run_plan.check_run(spark, newer, out).collect()}
+    assert counts[("orfs", "gA")] == (0, 3, 0, 3, "unknown") and counts[("orfs", "gB")] == (3, 2, 1, 0, "partial")
+    assert counts[("orfs", "new")] == (1, 0, 1, 0, "missing") and counts[("hits", "empty")] == (0, 0, 0, 0, "whole")
