@@ -10,27 +10,33 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from genehood.session import materialize
 
-#: Token ids kept per distinct white-space delimited string and worker.
-REMEMBERED = 600_000
+#: Token ids kept per distinct white-space delimited string and worker, and the longest such string.
+REMEMBERED, REMEMBERED_LENGTH = 600_000, 40
+
+#: Rows of the table that tells how many pieces other tasks cut, up to which it is broadcast.
+BROADCAST_COUNTS = 1_000_000
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every document and ``end_id``, cut into pieces of ``capacity``.
 
-    Returns ``id_col``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``.
+    Returns ``id_col``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``, and for
+    :func:`pack_pieces` the ``task`` that cut the piece and its ``turn`` among that task's pieces of its length.
     ``tokenizer`` is the path of a tokenizer file that every executor can read, whose tokens
     never span white space.  Null texts count as empty and give one piece with ``end_id``;
     null and repeated ids are kept as they are.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, turns = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):  # bounds the words held at once
                 part = batch.slice(low, 256)
@@ -41,16 +47,21 @@ def tokenize_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, en
                              for k in range(-(-len(ids) // capacity))]
                 owner, piece, start, ids = zip(*rows)
                 lengths = np.array([len(x) for x in ids])
+                turn = np.empty(len(lengths), np.int64)
+                for row, length in enumerate(lengths.tolist()):
+                    turn[row] = turns[length]
+                    turns[length] += 1
                 yield pa.RecordBatch.from_arrays([
                     part.column("id").take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                     pa.array(lengths, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], lengths.cumsum()]), pa.int32()),
-                                             pa.array(np.concatenate(ids).view(np.int32)))],
-                    ["id", "piece", "start", "length", "ids"])
+                                             pa.array(np.concatenate(ids).view(np.int32))),
+                    pa.array(np.full(len(turn), task, np.int32)), pa.array(turn)],
+                    ["id", "piece", "start", "length", "ids", "task", "turn"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        cut, f"id {kind}, piece int, start long, length long, ids array<int>").withColumnRenamed("id", id_col)
+        cut, f"id {kind}, piece int, start long, length long, ids array<int>, task int, turn long").withColumnRenamed("id", id_col)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -74,9 +85,13 @@ def encode_texts(texts: list[str | None], tokenizer: str) -> Iterator[np.ndarray
     split = [(text or "").replace("\n", " ").split(" ") for text in texts]
     if len(known) > REMEMBERED:
         known.clear()
-    known.update(_encode_words(list(set().union(*split).difference(known)), model, last))
+    new = list(set().union(*split).difference(known))
+    known.update(_encode_words(new, model, last))
     for words in split:
         yield np.frombuffer(b"".join([known[word] for word in words]), "<u4")
+    for word in new:
+        if len(word) > REMEMBERED_LENGTH:
+            del known[word]
 
 
 def _encode_words(words: list[str], model: Tokenizer, last: np.ndarray) -> Iterator[tuple[str, bytes]]:
@@ -115,23 +130,24 @@ def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces by their ``length`` (1 to ``capacity``).
+    """Add ``sequence_id`` and ``offset`` to pieces by their ``length`` (1 to ``capacity``), in the place of ``task`` and ``turn``.
 
     Where a piece goes depends on its length alone, so the sequences are planned from the
     number of pieces of each length: at most ``capacity`` numbers, whatever the table's size.
-    Pieces of a length are then numbered and take the places planned for that length.
+    Pieces of a length are numbered by ``task`` and ``turn`` and take the places planned for that
+    length.  The pieces themselves are stored once and not shuffled, unless the tasks are so many
+    that their counts don't fit a broadcast.
     """
-    pieces = materialize(pieces.withColumn("__part", F.spark_partition_id())
-                         .withColumn("__row", F.monotonically_increasing_id()))
-    counts = materialize(pieces.groupBy("__part", "length").agg(F.count("*").alias("__count")))
+    pieces = materialize(pieces)
+    counts = pieces.groupBy("task", "length").agg(F.count("*").alias("__count"))
+    before = materialize(counts.withColumn("__before", F.expr(
+        "sum(__count) OVER (PARTITION BY length ORDER BY task) - __count")))
     totals = {r.length: r.total for r in
-              counts.groupBy("length").agg(F.sum("__count").alias("total")).collect()}
+              before.groupBy("length").agg(F.sum("__count").alias("total")).collect()}
     places = _places(plan_sequences(totals, capacity))
-    before = counts.withColumn("__before", F.expr(
-        "sum(__count) OVER (PARTITION BY length ORDER BY __part) - __count")).drop("__count")
-    ranked = (pieces.withColumn("__turn", F.expr(
-                  "row_number() OVER (PARTITION BY __part, length ORDER BY __row) - 1"))
-              .join(before, ["__part", "length"]).withColumn("__rank", F.col("__turn") + F.col("__before")))
+    if before.count() <= BROADCAST_COUNTS:
+        before = F.broadcast(before)
+    ranked = pieces.join(before, ["task", "length"]).withColumn("__rank", F.col("turn") + F.col("__before"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length, rank):
@@ -143,7 +159,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         return pd.DataFrame({"sequence_id": sequences[at] + turn // times[at],
                              "offset": offsets[at] + turn % times[at] * length.to_numpy()})
 
-    columns = [c for c in pieces.columns if not c.startswith("__")]
+    columns = [c for c in pieces.columns if c not in ("task", "turn")]
     return ranked.withColumn("__place", place("length", "__rank")).select(*columns, "__place.*")
 
 

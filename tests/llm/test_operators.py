@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from genehood.llm.labelled import labelled_sample
-from genehood.llm import captures, queries
+from genehood.llm import captures, packing, queries
 from genehood.llm.boilerplate import drop_boilerplate_lines
 from genehood.llm.components import connected_components
 from genehood.llm.decontamination import benchmark_overlaps, drop_contaminated
@@ -273,3 +273,16 @@ def test_labelled_sample_is_bounded_and_skips_unknown_labels(spark):
     labels = spark.range(1200).selectExpr("id AS doc_id", "CAST(IF(id % 10 = 0, NULL, id % 2) AS int) AS toxic")
     assert labelled_sample(docs, labels, "toxic").count() == 900
     assert 50 < labelled_sample(docs, labels, "toxic", max_rows=200).count() <= 200
+
+
+def test_packing_numbers_pieces_alike_with_and_without_broadcast(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, " ".join(words(i % 7, i)) + "x" * (i % 3 * 100)) for i in range(200)],
+                                 "doc_id long, text string").repartition(5)
+    for limit in (10**6, 0):
+        monkeypatch.setattr(packing, "BROADCAST_COUNTS", limit)
+        pieces = pack_pieces(tokenize_documents(docs, path, capacity=64), 64)
+        assert pieces.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+        used = [(p.sequence_id, p.offset + k) for p in pieces.collect() for k in range(p.length)]
+        assert len(used) == len(set(used)) and max(place for _, place in used) < 64
+    assert max(map(len, packing._tokenizer(path)[2]), default=0) <= packing.REMEMBERED_LENGTH
