@@ -8,64 +8,90 @@ from pyspark.sql import functions as F
 from genehood.session import materialize
 
 
+#: Frequent lines of all hosts that are broadcast at most; with more, texts and lines meet in a shuffle.
+BROADCAST_LINES = 1_000_000
+
+
 def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
                            ratio: float = 0.1, min_pages: int = 5, mirrored: float = 0.9,
                            dropped_col: str | None = None) -> DataFrame:
     """``docs`` without the lines that more than ``ratio`` of their host's pages hold.
 
     A line counts once per page and without the white space around it; it must stand on at
-    least ``min_pages`` pages, so small hosts lose nothing by chance.  A text that would lose
-    more than ``mirrored`` of its characters is a copy of a page, not a page with a frame
-    around it, and stays whole.  Blank lines always stay.  Pages without a host form one
-    host; null texts stay null but count as pages.  ``dropped_col`` adds the lines dropped.
+    least ``min_pages`` pages, so small hosts lose nothing by chance.
+
+    A page that would lose more than ``mirrored`` of its characters is either a copy of other pages or
+    a stub that holds little but the frame.  The frame also surrounds the host's other pages,
+    copied text doesn't.  So lines are counted again over the pages that keep more of their text,
+    and such a page loses only those that exceed the ratio and ``min_pages`` there too.
 
-    At most (lines per page / ratio) lines of a host can exceed the ratio, so the list that
-    meets the texts is short for every host, however many pages it has.
+    Blank lines always stay.  Pages without a host form one host; null texts stay null but count
+    as pages.  ``dropped_col`` adds the lines dropped.  At most (lines per page / ratio) lines of a
+    host can exceed the ratio, so its list is short, however many pages it has.
     """
-    host = F.col(host_col)
+    columns = docs.columns
+    site, frequent, frame = "__boilerplate_site", "__boilerplate_frequent", "__boilerplate_frame"
+    host, lines = F.col(host_col), F.split(text_col, "\n")
     key = lambda line: F.xxhash64(F.trim(line))
-    lines = F.split(text_col, "\n")
-    pages = docs.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
-    counted = (docs.select(host.alias("host"), F.explode(F.array_distinct(F.transform(
-                   F.filter(lines, lambda line: F.trim(line) != ""), key))).alias("line"))
-               .groupBy("host", "line").agg(F.count("*").alias("holding"))
-               .where(F.col("holding") >= min_pages))
-    frequent = materialize(
-        counted.join(pages.withColumnRenamed("host", "site"), F.col("host").eqNullSafe(F.col("site")))
-        .where(F.col("holding") > ratio * F.col("pages"))
-        .groupBy("host").agg(F.collect_list("line").alias("lines")))
-    site, listed = "__boilerplate_site", "__boilerplate_lines"
-    marked = docs.join(frequent.select(F.col("host").alias(site), F.col("lines").alias(listed)),
-                       host.eqNullSafe(F.col(site)), "left")
-    kept = F.array_join(F.filter(lines, lambda line: ~F.array_contains(listed, key(line))), "\n")
-    whole = F.col(listed).isNull() | (F.length(kept) < (1 - mirrored) * F.length(text_col))
-    text = F.when(whole, F.col(text_col)).otherwise(kept)
-    cleaned = marked.withColumn("__boilerplate_text", text)
-    columns = [F.col("__boilerplate_text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    if dropped_col:
-        columns.append(F.coalesce(F.size(F.split(text_col, "\n")) - F.when(
-            F.col("__boilerplate_text") == "", 0).otherwise(
-            F.size(F.split("__boilerplate_text", "\n"))), F.lit(0)).alias(dropped_col))
-    return cleaned.select(*columns)
+    keys = F.array_distinct(F.transform(F.filter(lines, lambda line: F.trim(line) != ""), key))
+    without = lambda listed: F.array_join(F.filter(lines, lambda line: ~F.array_contains(listed, key(line))), "\n")
+
+    common = materialize(_common_lines(docs.select(host.alias(site)), docs.select(host.alias(site), keys.alias("keys")),
+                                       ratio, min_pages).withColumnRenamed("listed", frequent))
+    few = (common.agg(F.sum(F.size(frequent))).first()[0] or 0) <= BROADCAST_LINES
+    # Short lists are sent to the texts, not the texts to the lists.
+    with_lists = lambda lists: docs.join(F.broadcast(lists) if few else lists, host.eqNullSafe(F.col(site)), "left")
+    marked = with_lists(common)
+    mostly_common = F.coalesce(F.length(without(frequent)) < (1 - mirrored) * F.length(text_col), F.lit(False))
+    others = marked.where(~mostly_common).select(host.alias(site), F.array_intersect(keys, frequent).alias("keys"))
+    frames = _common_lines(others, others, ratio, min_pages).withColumnRenamed("listed", frame)
+    lists = materialize(common.join(frames.withColumnRenamed(site, "framed"), F.col(site).eqNullSafe(F.col("framed")), "left")
+                              .select(site, frequent, F.coalesce(frame, F.array().cast("array<bigint>")).alias(frame)))
+    text = (F.when(F.col(frequent).isNull(), F.col(text_col)).when(mostly_common, without(frame))
+             .otherwise(without(frequent)))
+    dropped = F.when(F.col(frequent).isNull(), 0).otherwise(F.size(F.filter(lines, lambda line: F.array_contains(
+        F.when(mostly_common, F.col(frame)).otherwise(F.col(frequent)), key(line)))))
+    return with_lists(lists).select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
+                         *([F.coalesce(F.when(F.col(text_col).isNull(), 0).otherwise(dropped), F.lit(0)).alias(dropped_col)]
+                           if dropped_col else []))
+
+
+def _common_lines(pages: DataFrame, held: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Per host of ``pages``, the ``keys`` on more than ``ratio`` of its pages, as ``listed``."""
+    site = pages.columns[0]
+    counted = (held.select(site, F.explode("keys").alias("line")).groupBy(site, "line").agg(F.count("*").alias("holding"))
+                   .where(F.col("holding") >= min_pages))
+    sizes = pages.groupBy(F.col(site).alias("host")).agg(F.count("*").alias("pages"))
+    return (counted.join(sizes, F.col(site).eqNullSafe(F.col("host"))).where(F.col("holding") > ratio * F.col("pages"))
+                   .groupBy(site).agg(F.collect_list("line").alias("listed")))
 
 
-#: The documents' lines that drop_boilerplate_lines drops at its default settings, for DuckDB.
+#: The number of lines that drop_boilerplate_lines drops from each document at its default settings, for DuckDB.
 BOILERPLATE_SQL = """
 WITH lines AS (
-    SELECT doc_id, source, length(text) AS chars, unnest(string_split(text, chr(10))) AS line FROM documents
+    SELECT doc_id, source, trim(line, ' ') AS line, length(line) + 1 AS chars
+    FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM documents)
 ), holding AS (
-    SELECT source, trim(line, ' ') AS line, count(DISTINCT doc_id) AS n FROM lines
-    WHERE trim(line, ' ') <> '' GROUP BY ALL
+    SELECT source, line, count(DISTINCT doc_id) AS n FROM lines WHERE line <> '' GROUP BY ALL
 ), sites AS (
     SELECT source, count(*) AS pages FROM documents GROUP BY ALL
 ), frequent AS (
     SELECT h.source, h.line FROM holding h JOIN sites s ON h.source IS NOT DISTINCT FROM s.source
     WHERE h.n >= 5 AND h.n > 0.1 * s.pages
-), dropped AS (
-    SELECT l.doc_id, any_value(l.chars) AS chars, count(*) AS n, sum(length(l.line) + 1) AS lost
-    FROM lines l JOIN frequent f ON l.source IS NOT DISTINCT FROM f.source AND trim(l.line, ' ') = f.line
-    GROUP BY l.doc_id
+), held AS (
+    SELECT l.* FROM lines l JOIN frequent f ON l.source IS NOT DISTINCT FROM f.source AND l.line = f.line
+), pages AS (
+    SELECT d.doc_id, d.source,
+           coalesce(greatest(length(text) - coalesce(x.lost, 0), 0) < (1 - 0.9::DOUBLE) * length(text), false) AS mostly
+    FROM documents d LEFT JOIN (SELECT doc_id, sum(chars) AS lost FROM held GROUP BY ALL) x USING (doc_id)
+), others AS (
+    SELECT source, count(*) AS pages FROM pages WHERE NOT mostly GROUP BY ALL
+), frame AS (
+    SELECT h.source, h.line FROM held h JOIN pages p USING (doc_id) JOIN others o ON h.source IS NOT DISTINCT FROM o.source
+    WHERE NOT p.mostly GROUP BY h.source, h.line
+    HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id) > 0.1 * any_value(o.pages)
 )
-SELECT d.doc_id, CASE WHEN x.lost - 1 > 0.9 * x.chars THEN 0 ELSE coalesce(x.n, 0) END AS dropped_lines
-FROM documents d LEFT JOIN dropped x USING (doc_id)
+SELECT p.doc_id, count(h.line) FILTER (NOT p.mostly OR EXISTS (
+           SELECT 1 FROM frame f WHERE f.source IS NOT DISTINCT FROM h.source AND f.line = h.line)) AS dropped_lines
+FROM pages p LEFT JOIN held h USING (doc_id) GROUP BY p.doc_id
 """

@@ -25,7 +25,7 @@ CELLS = 8192
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6,
                        id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-                       item_text_col: str = "text") -> DataFrame:
+                       item_text_col: str = "text", least_words: int = 8) -> DataFrame:
     """Documents holding at least ``coverage`` of a benchmark item's words in its order, or a long stretch of it.
 
     Returns ``id_col``, ``item_col``, ``n_words`` (of the item), ``matched_words``, ``first_word``
@@ -35,13 +35,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
     positions; where document and item share a seed, the two are aligned there and compared
     word by word, so replaced words cost only themselves.  Alignments of one item, as an
     inserted word makes them, count together.  Items shorter than a mask are found where
-    a document holds all their words in a row.
+    a document holds all their words in a row.  Those of fewer than ``least_words`` words also stand
+    in ordinary text and are not searched; :func:`short_items` lists them.
     Null texts hold nothing; documents and items without an id are left out.
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = materialize(benchmark.where(F.col(item_col).isNotNull()).select(
-        F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("item_words")).distinct())
+        F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("item_words")).distinct()
+        .where(F.size("item_words") >= least_words))
     item_seeds = materialize(_item_seeds(items))
     known = _key_filter(item_seeds.select(F.explode("pairs").alias("key")))
     starting = lambda k: known(_pairs(k)[0]) | known(_pairs(k)[1])
@@ -74,13 +76,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
         F.max_by("shift", F.struct(F.size("places"), -F.col("shift"))).alias("first_word"))
     found = found.withColumn("matched_words", F.size("held"))
     share = F.col("matched_words") / F.col("n_words")
-    stretch = F.exists("held", lambda k: F.size(F.filter(
-        "held", lambda other: (other >= k) & (other < k + STRETCH))) >= STRETCH_MATCHED)
+    starts = F.sequence(F.lit(0), F.size("held") - STRETCH_MATCHED)  # of so many matched places within a stretch
+    near = F.exists(starts, lambda i: F.get("held", i + STRETCH_MATCHED - 1) - F.get("held", i) < STRETCH)
+    stretch = F.when(F.size("held") >= STRETCH_MATCHED, near).otherwise(False)
     return found.where((share >= coverage) | stretch).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "n_words", "matched_words", "first_word",
         share.alias("coverage"))
 
 
+def short_items(benchmark: DataFrame, least_words: int = 8, item_text_col: str = "text") -> DataFrame:
+    """The items too short to tell a leak from ordinary text, which :func:`benchmark_overlaps` leaves out."""
+    return benchmark.where(F.size(_words(F.col(item_text_col))) < least_words)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold no benchmark item; those without an id stay."""

@@ -8,16 +8,17 @@ import os
 import random
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from genehood.llm.labelled import labelled_sample
-from genehood.llm import captures, packing, queries
+from genehood.llm import boilerplate, captures, packing, queries
 from genehood.llm.boilerplate import drop_boilerplate_lines
 from genehood.llm.components import connected_components
-from genehood.llm.decontamination import benchmark_overlaps, drop_contaminated
+from genehood.llm.decontamination import benchmark_overlaps, drop_contaminated, short_items
 from genehood.llm.licenses import evaluate, license_report
 from genehood.llm.neighbours import build_index, search
 from genehood.llm.packing import encode_texts, pack_pieces, plan_sequences, tokenize_documents
@@ -141,7 +142,7 @@ def test_boilerplate_lines(spark):
     found = {r.doc_id: r for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS), ratio=0.5,
                                                          dropped_col="dropped").collect()}
     assert found[3].text == rows[3][1].removeprefix("menu\n").removesuffix("\n menu ") and found[3].dropped == 2
-    assert (found[20].text, found[21].text, found[22].text) == (None, "menu\nsmall site", "menu")
+    assert (found[20].text, found[21].text, found[22].text) == (None, "menu\nsmall site", "")
 
 
 @pytest.mark.parametrize("width", [3, 16])
@@ -286,3 +287,28 @@ def test_packing_numbers_pieces_alike_with_and_without_broadcast(spark, monkeypa
         used = [(p.sequence_id, p.offset + k) for p in pieces.collect() for k in range(p.length)]
         assert len(used) == len(set(used)) and max(place for _, place in used) < 64
     assert max(map(len, packing._tokenizer(path)[2]), default=0) <= packing.REMEMBERED_LENGTH
+
+
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_stub_pages_lose_the_frame_and_copies_keep_their_text(spark, scratch, monkeypatch, broadcast):
+    monkeypatch.setattr(boilerplate, "BROADCAST_LINES", broadcast)
+    frame, copy = "home page menu\n", "\n".join(" ".join(words(12, i)) for i in range(8))
+    rows = [(i, f"{frame}{' '.join(words(40, i))}\ncontact", "a") for i in range(30)]
+    rows += [(100 + i, f"{frame}contact", "a") for i in range(6)] + [(200 + i, f"{frame}{copy}", "a") for i in range(8)]
+    rows += [(300, None, "a"), (301, "", None), (302, f"{frame}contact", None)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in queries.clean_site_lines(spark, scratch).collect()}
+    assert {(found[100 + i].text, found[100 + i].dropped_lines) for i in range(6)} == {("", 2)}
+    assert {(found[200 + i].text, found[200 + i].dropped_lines) for i in range(8)} == {(copy, 1)}
+    assert found[3].text == " ".join(words(40, 3)) and found[302].text == f"{frame}contact"
+    with duckdb.connect() as db:
+        db.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{scratch}/documents.parquet/*.parquet')")
+        assert {id: r.dropped_lines for id, r in found.items()} == dict(db.execute(boilerplate.BOILERPLATE_SQL).fetchall())
+
+
+def test_short_items_are_left_out_and_listed(spark):
+    docs = spark.createDataFrame([(1, "Paris is a city that many people like to see in spring", None)], DOCS)
+    items = spark.createDataFrame([(1, "Paris"), (2, "many people like to see"), (3, "Is a city that many people like to see?"),
+                                   (4, None)], "item_id long, text string")
+    assert [r.item_id for r in benchmark_overlaps(docs, items).collect()] == [3]
+    assert sorted(r.item_id for r in short_items(items).collect()) == [1, 2, 4]
