@@ -47,13 +47,14 @@ def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col:
     frames = _common_lines(others, others, ratio, min_pages).withColumnRenamed("listed", frame)
     lists = materialize(common.join(frames.withColumnRenamed(site, "framed"), F.col(site).eqNullSafe(F.col("framed")), "left")
                               .select(site, frequent, F.coalesce(frame, F.array().cast("array<bigint>")).alias(frame)))
-    text = (F.when(F.col(frequent).isNull(), F.col(text_col)).when(mostly_common, without(frame))
-             .otherwise(without(frequent)))
-    dropped = F.when(F.col(frequent).isNull(), 0).otherwise(F.size(F.filter(lines, lambda line: F.array_contains(
-        F.when(mostly_common, F.col(frame)).otherwise(F.col(frequent)), key(line)))))
-    return with_lists(lists).select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
-                         *([F.coalesce(F.when(F.col(text_col).isNull(), 0).otherwise(dropped), F.lit(0)).alias(dropped_col)]
-                           if dropped_col else []))
+    # The list is bound once; named in the inner condition, it would be chosen anew for every line.
+    listed = F.array(F.when(mostly_common, F.col(frame)).otherwise(F.col(frequent)))
+    kept = F.transform(listed, lambda these: F.filter(lines, lambda line: ~F.array_contains(these, key(line))))[0]
+    cut = with_lists(lists).withColumn("__boilerplate_kept", F.when(F.col(frequent).isNotNull(), kept))
+    text = F.coalesce(F.array_join("__boilerplate_kept", "\n"), F.col(text_col))
+    dropped = F.coalesce(F.size(lines) - F.size("__boilerplate_kept"), F.lit(0))
+    return cut.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
+                      *([dropped.alias(dropped_col)] if dropped_col else []))
 
 
 def _common_lines(pages: DataFrame, held: DataFrame, ratio: float, min_pages: int) -> DataFrame:
