@@ -14,6 +14,7 @@ import uuid
 from base64 import b32encode
 from bisect import bisect_right
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from functools import lru_cache
 from urllib.parse import quote, unquote, urlsplit
 
@@ -29,6 +30,9 @@ BLOCK_LINES = 1024
 #: Bytes of one archive that a task reads.
 READ_BYTES = 32 << 20
 
+#: What a revisit record says of itself when its payload equals an earlier one.
+IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 _PLACE = "key string, id long, archive string, offset long, length long"
 
 
@@ -48,13 +52,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     marked = pages.withColumn("digest", digest).join(first, "digest", "left").select(
         "id", "url", "payload", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("refers_to"))
 
+    date, run = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), uuid.uuid4().hex
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, offset, out = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             places = []
             for row in batch.to_pylist():
                 out = out or open_to_write(path)
-                record = gzip.compress(_record(**row), 5, mtime=0)
+                record = gzip.compress(_record(**row, date=date, run=run), 5, mtime=0)
                 out.write(record)
                 places.append({"key": url_key(row["url"]), "id": row["id"], "archive": path,
                                "offset": offset, "length": len(record)})
@@ -77,15 +83,19 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host))}){parts.path or '/'}{'?' * bool(parts.query)}{parts.query}"
 
 
-def _record(id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _record(id: int | None, url: str | None, payload: bytes, refers_to: int | None,
+            date: str = "1970-01-01T00:00:00Z", run: str = "") -> bytes:
+    """A record with all fields that its type needs; ``run`` keeps the ids of separate archives apart."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if id is None else id}>",
+        "WARC-Record-ID": f"<urn:page:{run}:{'' if id is None else id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": quote(url or "", safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
+        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{run}:{refers_to}>",
+        "WARC-Profile": None if refers_to is None else IDENTICAL_PAYLOAD,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
@@ -105,7 +115,8 @@ def parse_record(record: bytes) -> dict:
     head, _, block = gzip.decompress(record).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block.partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name][10:-1]) if fields.get(name, "")[10:-1] else None
+    number = lambda name: fields.get(name, "").rstrip(">").rpartition(":")[2]
+    page = lambda name: int(number(name)) if number(name) else None
     revisit, payload = fields["WARC-Type"] == "revisit", payload[:-4]
     return {"id": page("WARC-Record-ID"), "url": fields["WARC-Target-URI"],
             "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),

@@ -312,3 +312,12 @@ def test_short_items_are_left_out_and_listed(spark):
                                    (4, None)], "item_id long, text string")
     assert [r.item_id for r in benchmark_overlaps(docs, items).collect()] == [3]
     assert sorted(r.item_id for r in short_items(items).collect()) == [1, 2, 4]
+
+
+def test_records_have_the_fields_of_their_type():
+    needed = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length", "WARC-Payload-Digest", "WARC-Target-URI"}
+    for refers_to, more in ((None, set()), (3, {"WARC-Refers-To", "WARC-Profile"})):
+        record = captures._record(8, "http://a.example.org/", b"text", refers_to, "2026-01-05T10:00:00Z", "run")
+        head = record.partition(b"\r\n\r\n")[0].decode().split("\r\n")
+        assert head[0] == "WARC/1.1" and needed | more | {"Content-Type"} == {line.split(": ")[0] for line in head[1:]}
+        assert captures.parse_record(gzip.compress(record))["id"] == 8
