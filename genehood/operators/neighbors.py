@@ -8,6 +8,8 @@ models hitting one gene, or a repeated label row, give rows at distance 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,10 @@ def row_order(rows: DataFrame) -> list[str]:
     return [*schemas.ROW_ORDER, *(c for c in rows.columns if c not in (*SCAFFOLD, *schemas.ROW_ORDER))]
 
 
-def neighbor_distances(annotated: DataFrame, block: int = ORDINAL_BLOCK) -> DataFrame:
-    """Add ``upstream_dist`` and ``downstream_dist``; NULL at scaffold edges."""
-    with_nb = neighbor_values(annotated, SCAFFOLD, row_order(annotated), "_nb_prev", "_nb_next", block)
+def neighbor_distances(annotated: DataFrame, block: int = ORDINAL_BLOCK,
+                       within: Sequence[str] = SCAFFOLD) -> DataFrame:
+    """Add ``upstream_dist`` and ``downstream_dist`` among the rows that agree on ``within``; NULL at the edges."""
+    with_nb = neighbor_values(annotated, within, row_order(annotated), "_nb_prev", "_nb_next", block)
     return (with_nb.withColumn("upstream_dist", F.col("protein_id") - F.col("_nb_prev"))
                    .withColumn("downstream_dist", F.col("_nb_next") - F.col("protein_id"))
                    .drop("_nb_prev", "_nb_next"))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood import schemas
-from genehood.operators import (best, gene_calls, hits as hit_ops, inventory, layout, neighbors,
+from genehood.operators import (best, cutoffs, gene_calls, hits as hit_ops, inventory, layout, neighbors,
                                 reports, sketches)
 from genehood.plans import run as run_plan
 from genehood.plans.analysis import DEFAULT_THRESHOLD, WIDE_THRESHOLD, Analysis
 from genehood.session import fresh_dir, materialize
-from genehood.sources import fasta, hit_tables, orf_tables
+from genehood.sources import fasta, gff3, hit_tables, orf_tables
 from genehood.sources.summaries import write_summary
 
 ANCHOR_GENE = "lqsA"
@@ -338,6 +338,19 @@ def cluster_region_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cluster_region_genes(regions, a.hits, proteins)
 
 
+def calibrate_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled model the score that best separates clustered from isolated hits."""
+    a = Analysis(spark, tables_dir)
+    return cutoffs.calibrate_cutoffs(a.annotated, a.catalogue, DEFAULT_THRESHOLD)
+
+
+def export_gff3(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of the clusters' GFF3 annotation, after writing one file per genome."""
+    lines = materialize(gff3.gff3_lines(Analysis(spark, tables_dir).kept, DEFAULT_THRESHOLD))
+    gff3.write_gff3_files(lines, out_dir or fresh_dir(spark, "gff3"))
+    return lines
+
+
 def score_quantiles_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th score percentiles per model."""
     return sketches.score_quantiles_per_model(Analysis(spark, tables_dir).hits)

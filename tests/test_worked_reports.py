@@ -11,9 +11,15 @@ import datetime as dt
 
 import pytest
 
+from genehood import schemas
+from genehood.operators.cutoffs import regain_weak_hits
 from genehood.operators.gene_calls import malformed_orf_headers
-from genehood.plans import jobs
+from genehood.plans import jobs, searches
+from genehood.plans.analysis import Analysis
+from genehood.sources import gff3
 from genehood.sources.fasta import header_records
+from genehood.sources.orf_tables import read_orf_table
+from genehood.sources.summaries import read_summary
 from tests.builders import hit_file, lines_df, protein_file, write_tables
 
 GENES = {
@@ -61,6 +67,8 @@ EXPECTED = {
                            [("A", 5, 4, 3, 2, 1), ("B", 3, 4, 3, 3, 1), ("D", 1, 0, 0, 0, 0), ("E", 0, 1, 0, 0, 0), ("F", 2, 2, 2, 2, 1)]),
     "cluster_gene_content": ("genome gene_name n_rows n_proteins",
                              [("A", "lqsA", 1, 1), ("A", "lqsB", 1, 1), ("B", "lqsA", 1, 1), ("B", "lqsB", 2, 2), ("F", "lqsB", 2, 2)]),
+    "calibrate_cutoffs": ("query_name n_supported n_isolated cutoff separation tc_seq",  # the lqsB copies of F have no other gene beside them
+                          [("M1", 2, 1, 50.0, 0.5, 40.0), ("M2", 3, 2, 25.0, 0.0, 30.0)]),
     "genomes_lacking_anchor": ("genome n_rows", [("F", 2)]),
     "gene_order_patterns": ("pattern n_scaffolds n_genomes", [("lqsA>lqsB", 1, 1), ("lqsB>lqsA>lqsB", 1, 1), ("lqsB>lqsB", 1, 1)]),
     "cooccurring_gene_pairs": ("gene_a gene_b n_clusters n_genomes", [("lqsA", "lqsB", 2, 2)]),
@@ -111,6 +119,46 @@ def test_report_of_the_worked_genomes(spark, tables, job):
     assert sorted(plain(tuple(r)) for r in found.collect()) == sorted(rows)
 
 
+def test_one_annotation_file_for_each_genome(spark, tables, tmp_path):
+    jobs.export_gff3(spark, tables, str(tmp_path / "out"))
+    files = {path.parent.name: path.read_text().splitlines() for path in (tmp_path / "out").glob("*/*.txt")}
+    assert sorted(files) == ["genome=A", "genome=B", "genome=F"]
+    assert files["genome=A"] == ["##gff-version 3", "s\t.\tgene_group\t1\t190\t.\t.\t.\tID=s:1",
+                                 "s\t.\tgene\t1\t90\t.\t+\t.\tID=s_1;Parent=s:1;Name=lqsA",
+                                 "s\t.\tgene\t100\t190\t.\t-\t.\tID=s_2;Parent=s:1;Name=lqsB"]
+
+
+def test_names_in_annotation_files_are_coded(spark):
+    row = spark.createDataFrame([("a b+c%3A;=\t,é~/.:^*$@!_?|-Z9",)], "name string")
+    assert row.select(gff3.escape(row.name)).first()[0] == "a%20b+c%253A%3B%3D%09%2C%C3%A9%7E%2F.:^*$@!_?|-Z9"
+
+
+def test_weak_hits_beside_clusters_are_regained(spark):
+    cutoffs = spark.createDataFrame([("M1", 40.0), ("M2", 30.0), ("M3", 10.0), ("M4", None)], "query_name string, tc_seq double")
+    hits = [(5, "M1", "lqsA", 50.0), (6, "M2", "lqsB", 30.0),  # the cluster
+            (4, "M1", "lqsA", 39.0), (8, "M3", "lqsC", 9.0), (8, "M3", "lqsC", 9.0),
+            (10, "M1", "lqsA", 9.0),  # only beside a regained hit
+            (6, "M3", "lqsC", 9.0),  # on a gene of the cluster
+            (7, "M4", "lqsD", 9.0), (30, "M2", "lqsB", 99.0), (31, "M1", "lqsA", 1.0)]
+    rows = spark.createDataFrame([("g", "s", n, f"s_{n}", 1, 9, 1, model, gene, 0.0, score, 0.0, score, None)
+                                  for n, model, gene, score in hits], schemas.ANNOTATED)
+    found = regain_weak_hits(rows, cutoffs).select("protein_id", "core_dist", "new_gene").collect()
+    assert sorted(map(tuple, found)) == [(4, 1, False), (8, 2, True), (8, 2, True)]
+
+
+def test_searches_run_together_find_what_each_finds_alone(spark, tables, tmp_path):
+    labels = spark.createDataFrame([("both", "M1", "lqsA", "red"), ("both", "M2", "lqsB", None), ("one", "M1", "x", None),
+                                    ("none", "M9", "y", None)], "search string, query_name string, gene_name string, color string")
+    a = Analysis(spark, tables)
+    found = searches.run_searches(a, labels, {"both": 2}, str(tmp_path / "out"))
+    rows = lambda df: sorted(map(repr, (tuple(r) for r in df.collect())))
+    assert rows(found.where("search = 'both'").drop("search")) == rows(a.summary(2))
+    alone = [(r.genome, r.protein, r.upstream_dist, r.downstream_dist) for r in found.where("search = 'one'").collect()]
+    assert sorted(alone, key=str) == [("A", "s_1", None, 8), ("A", "s_9", 8, None), ("B", "s_2", None, None)]
+    assert rows(read_summary(spark, str(tmp_path / "out/summaries/search=both"))) == rows(a.summary(2))
+    assert read_orf_table(spark, str(tmp_path / "out/orfs")).count() == 11
+
+
 def test_malformed_headers_are_reported(spark):
     good, bad = "c_1 # 1 # 9 # -1 # x", ["c_2 # 1 # 9", "c_3 # a # 9 # 1", "c_4 # 1 # 9 # 2", "c # 1 # 9 # 1", "c_5 # 1.5 # 9 # 1"]
     lines = lines_df(spark, {"/p/g.faa": "".join(f">{header}\nMK\n" for header in [good, *bad])})
