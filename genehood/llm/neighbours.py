@@ -16,19 +16,23 @@ BEAM = 64
 #: An edge is dropped if a kept neighbour is this much nearer to its end than the vector itself.
 RELAXATION = 1.2
 
+#: Tasks that build or search graphs at most; each works on one graph after another.
+MAX_TASKS = 10_000
+
 
 def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per shard: its vectors, the graph over them and the ids behind each vector.
 
     Rows are dealt to shards of about ``SHARD_ROWS`` by a hash of the id; every valid row is
-    indexed.  Ids or vectors that are null, and vectors that are zero or hold null or
+    indexed.  A shard holds vectors of one length, since others have no inner product.  Ids or vectors that are null, and vectors that are zero or hold null or
     non-finite numbers, take no part.  Equal vectors share one node of a graph.
     """
     rows = valid_vectors(vectors, id_col, vector_col)
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     return materialize(
         rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-        .groupBy("shard").applyInArrow(
+        .withColumn("width", F.size("vector")).repartition(min(shards, MAX_TASKS), "width", "shard")
+        .groupBy("width", "shard").applyInArrow(
             _build_shard, "shard int, width int, vectors binary, graph binary, ids binary, ends binary"))
 
 
@@ -44,17 +48,20 @@ def search(index: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
     """The ``k`` nearest indexed vectors of each query other than the one with its own id.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in
-    double precision; ties go to the smaller id.  Queries meet every shard in blocks, and a
-    shard answers each query with one row.
+    double precision; ties go to the smaller id.  Queries meet every shard of their own length
+    in blocks, and a shard answers each query with one row.
     """
     queries = valid_vectors(queries, id_col, vector_col)
     blocks = max(1, -(-queries.count() // SHARD_ROWS))
-    shards = [r.shard for r in index.select("shard").collect()]
-    every = lambda numbers: F.explode(F.lit(numbers).cast("array<int>"))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
-        "shard", every(shards))
-    graphs = index.withColumn("block", every(list(range(blocks))))
-    answers = asked.groupBy("shard", "block").cogroup(graphs.groupBy("shard", "block")).applyInArrow(
+    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Two numbers for every SHARD_ROWS vectors.
+    shards = F.broadcast(index.select("width", F.col("shard").alias("shard")))
+    asked = (queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+                    .withColumn("width", F.size("vector")).join(shards, "width"))
+    meeting = ("width", "shard", "block")
+    tasks = min(index.count() * blocks, MAX_TASKS) or 1
+    spread = lambda rows: rows.repartition(tasks, *meeting).groupBy(*meeting)
+    answers = spread(asked).cogroup(spread(graphs)).applyInArrow(
         lambda left, right: _search_shard(left, right, k), "query_id long, hits array<struct<score:double,id:long>>")
     best = F.slice(F.array_sort(F.flatten(F.collect_list("hits")), lambda a, b: F.when(
         a.score != b.score, F.when(a.score > b.score, -1).otherwise(1)).otherwise(
@@ -64,10 +71,18 @@ def search(index: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
         "query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias("vec_id"), "hit.score")
 
 
-def _matrix(column: pa.ChunkedArray, kind: type = np.float32) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as they are if of single precision, else in double precision."""
     values = column.combine_chunks()
     values = values if isinstance(values, pa.Array) else values.chunk(0)
-    return values.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(values), -1)
+    numbers = values.flatten().to_numpy(zero_copy_only=False)
+    return numbers.astype(np.float32 if numbers.dtype == np.float32 else np.float64).reshape(len(values), -1)
+
+
+def _scaled(points: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The points divided by a power of two (each its own, with ``axis``), so that single precision holds them."""
+    largest = np.abs(points).max(axis=axis, keepdims=True, initial=0)
+    return np.ldexp(points, -np.frexp(largest)[1])
 
 
 def _build_shard(table: pa.Table) -> pa.Table:
@@ -86,6 +101,7 @@ def _build_shard(table: pa.Table) -> pa.Table:
 def lift(points: np.ndarray) -> np.ndarray:
     """Add a coordinate that gives all vectors one length, so that the largest inner product
     with a query is also the smallest distance."""
+    points = _scaled(points)
     lengths = (points.astype(np.float64) ** 2).sum(axis=1)
     extra = np.sqrt(np.maximum(lengths.max(initial=0) - lengths, 0))
     return np.concatenate([points, extra[:, None]], axis=1).astype(np.float32)
@@ -191,16 +207,18 @@ def _search_shard(asked: pa.Table, graphs: pa.Table, k: int) -> pa.Table:
     if not asked.num_rows or not graphs.num_rows:
         return schema.empty_table()
     get = lambda name, kind: np.frombuffer(graphs.column(name)[0].as_py(), kind)
-    points = get("vectors", np.float32).reshape(-1, graphs.column("width")[0].as_py())
     graph = get("graph", np.int32).reshape(-1, DEGREE)
     ids, ends = get("ids", np.int64), get("ends", np.int64)
+    width = graphs.column("width")[0].as_py()
+    stored = graphs.column("vectors")[0].as_py()
+    points = np.frombuffer(stored, f"f{len(stored) // (len(ends) * width)}").reshape(-1, width)
     starts = ends - np.diff(ends, prepend=0)
     lifted = lift(points)
     own, queries = asked.column("id").to_numpy(), _matrix(asked.column("vector"))
     answers = []
     for low in range(0, len(queries), 1024):
         part = queries[low:low + 1024]
-        found, _ = beam_search(lifted, graph, np.pad(part, ((0, 0), (0, 1))), max(BEAM, k + 1))
+        found, _ = beam_search(lifted, graph, np.pad(_scaled(part, 1).astype(np.float32), ((0, 0), (0, 1))), max(BEAM, k + 1))
         for query, node, self_id in zip(part.astype(np.float64), found, own[low:low + 1024]):
             node = node[node >= 0]
             score = points[node].astype(np.float64) @ query

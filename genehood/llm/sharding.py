@@ -24,6 +24,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     shard are drawn first (multivariate hypergeometric); each partition then permutes its
     rows and deals them out by these numbers, and each block permutes what it received.
     No task sees more than a partition or a block.  Repeated rows and nulls are rows like others.
+    Columns of ``rows`` that are called ``shard`` or ``slot`` are replaced.
     """
     spark = rows.sparkSession
     part, row = "__source_part", "__source_row"
@@ -45,7 +46,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     slot = F.expr("row_number() OVER (PARTITION BY __block ORDER BY __draw, __source_row)") - 1
     targets = table(blocks, "block:int,shard:int,first:bigint").toDF("__target", "__shard", "__first")
     return (dealt.withColumn("__slot", slot).join(targets, F.col("__block") == F.col("__target"))
-            .select(*[placed[f"`{c}`"] for c in rows.columns], F.col("__shard").alias("shard"),
+            .select(*[placed[f"`{c}`"] for c in rows.columns if c.lower() not in ("shard", "slot")], F.col("__shard").alias("shard"),
                     (F.col("__first") + F.col("__slot")).alias("slot")))
 
 
