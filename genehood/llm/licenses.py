@@ -30,18 +30,36 @@ MORE_NOTICES = {
     "creative commons zero": "cc0-1",
     "redistribution and use in source and binary forms": "bsd",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution 4 0": "cc-by-4",
+    "gnu free documentation license": "gfdl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "bsl",
+    "sil open font license": "ofl",
+    "open database license": "odbl",
+    "python software foundation license": "psf",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "proprietary",
 }
 
 #: What follows such a tag on its line is a licence expression.
 TAGS = ("spdx-license-identifier:", "license-expression:")
 
-#: How freely a text under the licence may be reused, from 0 to 1, by family.
+#: How freely a text under the licence may be reused, from 0 to 1, by family.  An identifier
+#: of no family here names no licence.
 FREEDOM = {
     "cc0": 1.0, "unlicense": 1.0, "mit": 0.95, "isc": 0.95, "bsd": 0.95, "apache": 0.9,
     "cc-by-sa": 0.6, "cc-by-nc": 0.1, "cc-by-nd": 0.1, "cc-by": 0.8, "mpl": 0.6, "lgpl": 0.5,
     "gpl": 0.4, "agpl": 0.3, "proprietary": 0.0,
+    "0bsd": 1.0, "wtfpl": 1.0, "pddl": 1.0, "zlib": 0.95, "bsl": 0.95, "ncsa": 0.95, "psf": 0.9, "python": 0.9,
+    "postgresql": 0.95, "x11": 0.95, "afl": 0.8, "artistic": 0.7, "ofl": 0.7, "epl": 0.6, "cddl": 0.6,
+    "eupl": 0.5, "odbl": 0.5, "gfdl": 0.4, "busl": 0.1, "sspl": 0.1, "licenseref-": 0.2,
 }
+#: What an expression's unknown part leaves of the freedom.
 UNKNOWN_FREEDOM = 0.2
 
 _SEPARATORS = bytes(b for b in range(128) if not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122))
@@ -120,10 +138,15 @@ def _scan(text: bytes, finder: ahocorasick.Automaton, tags: ahocorasick.Automato
 
 def freedom(label: str) -> float:
     """Grade of a licence by the longest family name it starts with."""
-    return max(((len(family), grade) for family, grade in FREEDOM.items() if label.startswith(family)),
+    return max(((len(family), grade) for family, grade in FREEDOM.items() if _belongs(label, family)),
                default=(0, UNKNOWN_FREEDOM))[1]
 
 
+def _belongs(label: str, family: str) -> bool:
+    """Whether the label is the family's name, perhaps with a version or variant."""
+    return label.startswith(family) and (family.endswith("-") or not label[len(family):][:1].isalpha())
+
+
 def normal_label(identifier: str) -> str:
     """Short label of an identifier: ``apache-2.0`` and ``apache-2.0-only`` are ``apache-2``."""
     label = re.sub(r"(-only|-or-later|\+)$", "", identifier)
@@ -135,7 +158,8 @@ def evaluate(expression: str) -> tuple[set[str], float]:
 
     Operators wait on a stack until one that binds no tighter arrives (with, and, or in
     falling order).  Reading stops where the expression does: at a word in place of an
-    operator.  Unbalanced brackets and missing operands are passed over.
+    operator.  Words that name no known licence give no label.  Unbalanced brackets and missing
+    operands are passed over.
     """
     values: list[tuple[set[str], float]] = []
     waiting: list[str] = []
@@ -170,7 +194,8 @@ def evaluate(expression: str) -> tuple[set[str], float]:
             break
         else:
             label = normal_label(token.strip(".:"))
-            values.append(({label}, freedom(label)) if label else (set(), 1.0))
+            known = any(_belongs(label, family) for family in FREEDOM)
+            values.append(({label} if known else set(), freedom(label)))
             after_value = True
     while waiting:
         apply()
