@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,16 +19,32 @@ LEXICON = ("clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron",
            "stupid", "trash", "worthless", "abruti", "connard", "salope", "arschloch", "dummkopf",
            "schlampe", "estúpido", "gilipollas", "imbécil", "puta")
 
+_INSULT = "(?:" + "|".join(LEXICON) + ")"
+
+#: Ways of insulting that a single word does not show; each votes when it occurs anywhere in a text.
+PATTERNS = tuple(re.compile(pattern.encode(), re.IGNORECASE) for pattern in (
+    rf"\b(?:you|you're|tu|t'es|du|eres) (?:\w+ ){{0,3}}?{_INSULT}\b",  # said to someone
+    rf"\b{_INSULT}\W+(?:\w+\W+)?{_INSULT}\b",  # several in a row
+    r"\b(?:shut up|get lost|drop dead|go to hell|ta gueule|halt die klappe|c[aá]llate)\b",
+    r"\b(?:id[*1!]ot|m[*0]r[*0]n|st[*]pid|l[*0]ser|f[*]+ck?\w*|sh[*!1]t\w*|b[*!1]tch\w*)(?!\w)",  # hidden letters
+))
+
 #: Bytes of the word beginnings that may vote; they catch inflected forms.
 STEMS = (4, 5, 6, 7)
 
 #: Correlation from which two voters count as repeating each other, as a word and its stem do.
 REPEATS = 0.3
 
+#: How likely a text is toxic if people labelled it so, and if they did not.
+LABEL_ODDS = (0.98, 0.002)
+
+#: Log odds that all votes on a text give together at most; weakly dependent voters overstate them.
+MOST_EVIDENCE = 4.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of the voting words and stems in order, their weights, and the offset."""
+    """Hashes of the voting words and stems in order, the weights of these and of the patterns, and the offset."""
 
     voters: np.ndarray
     weights: np.ndarray
@@ -35,12 +52,18 @@ class ToxicityModel:
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         margin = votes(texts, self.voters) @ self.weights + self.offset
-        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+        return _probability(margin)
+
+
+def _probability(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
 def votes(texts: list[bytes | None], voters: np.ndarray) -> np.ndarray:
-    """Which voters (sorted hashes) find their word or stem in each whole text."""
-    cast = np.zeros((len(texts), len(voters)), np.float32)
+    """Which voters (sorted hashes, then ``PATTERNS``) find their word, stem or pattern in each whole text."""
+    cast = np.zeros((len(texts), len(voters) + len(PATTERNS)), np.float32)
+    for row, text in enumerate(texts):
+        cast[row, len(voters):] = [pattern.search(text or b"") is not None for pattern in PATTERNS]
     words = split_words(texts, PUNCTUATION, STEMS)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     for hashes in (words.hashes, *words.prefixes) if len(voters) else ():
@@ -54,11 +77,12 @@ def fit_toxicity(labelled: DataFrame, label_col: str, text_col: str = "text", vo
                  max_rows: int = 20_000) -> ToxicityModel:
     """Learn from labelled rows (labels 0 and 1), a hash-ordered sample of at most ``max_rows``.
 
-    Words and stems that toxic rows hold far more often than others join the lexicon as
-    voters.  A latent-class model then estimates from the votes alone how often each voter
-    fires on either class and which voters fire together, and gives every row a posterior
-    label.  A linear classifier is trained on these posteriors.  Without labelled rows the
-    lexicon votes with fixed weights.
+    Words and stems that toxic rows hold far more often than others join the lexicon and the
+    patterns as voters.  A latent-class model then estimates from the votes alone how often
+    each voter fires on either class and which voters fire together.  Only then do the labels
+    enter, as one more voter of known accuracy, which gives every row its posterior label.  A
+    linear classifier is trained on these posteriors.  Without labels of both kinds the lexicon
+    and the patterns vote with fixed weights.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
@@ -70,9 +94,10 @@ def fit_toxicity(labelled: DataFrame, label_col: str, text_col: str = "text", vo
     chosen = np.unique(np.concatenate([known, _telling_stems(rows, voters)]))
     cast, labels = _cast_votes(rows, chosen)
     if not len(labels) or labels.min() == labels.max():
-        return ToxicityModel(chosen, np.where(np.isin(chosen, known), 4.0, 0.0), -3.0)
-    posterior = label_model(cast, prior=np.where(labels == 1, 0.98, 0.002))
-    weights, offset = _fit_linear(cast, posterior)
+        return ToxicityModel(chosen, np.append(np.where(np.isin(chosen, known), 4.0, 0.0), [4.0] * len(PATTERNS)), -3.0)
+    evidence = label_model(cast, share=float(labels.mean()))
+    told = np.where(labels == 1, *(np.log(p / (1 - p)) for p in LABEL_ODDS))
+    weights, offset = _fit_linear(cast, _probability(np.clip(evidence, -MOST_EVIDENCE, MOST_EVIDENCE) + told))
     return ToxicityModel(chosen, weights, offset)
 
 
@@ -117,19 +142,20 @@ def _cast_votes(rows: DataFrame, voters: np.ndarray) -> tuple[np.ndarray, np.nda
                                               batch.column("label")], ["bits", "label"])
 
     found = rows.mapInArrow(pack, "bits binary, label int").toPandas()
-    bits = np.frombuffer(b"".join(map(bytes, found.bits)), np.uint8).reshape(len(found), -(-len(voters) // 8))
-    return np.unpackbits(bits, axis=1, count=len(voters)).astype(np.float32), found.label.to_numpy()
+    width = len(voters) + len(PATTERNS)
+    bits = np.frombuffer(b"".join(map(bytes, found.bits)), np.uint8).reshape(len(found), -(-width // 8))
+    return np.unpackbits(bits, axis=1, count=width).astype(np.float32), found.label.to_numpy()
 
 
-def label_model(cast: np.ndarray, prior: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Posterior probability of the positive class for each row of votes (0 or 1).
+def label_model(cast: np.ndarray, share: float, rounds: int = 20) -> np.ndarray:
+    """Log odds that the votes (0 or 1) of each row give for the positive class.
 
-    Expectation maximisation over two latent classes.  Each row has its own prior, such as a
-    human label of known reliability.
-    A vote's evidence is divided by the votes it repeats: one plus its voter's correlations,
-    inside the positive class and of at least ``REPEATS``, with the row's other votes.
+    Expectation maximisation over two latent classes, the positive one holding about ``share``
+    of the rows.  It starts from the rows with any vote and sees no labels.  A vote's evidence
+    is divided by the votes it repeats: one plus its voter's correlations, inside the positive
+    class and of at least ``REPEATS``, with the row's other votes.
     """
-    posterior = prior
+    posterior = np.where(cast.any(axis=1), 0.9, share / 10)
     for _ in range(rounds):
         rates = [(cast.T @ p + 0.05) / (p.sum() + 1) for p in (posterior, 1 - posterior)]
         spread = cast - rates[0]
@@ -140,16 +166,15 @@ def label_model(cast: np.ndarray, prior: np.ndarray, rounds: int = 20) -> np.nda
         np.fill_diagonal(correlation, 0)
         fired = np.log(rates[0] / rates[1])
         silent = np.log((1 - rates[0]) / (1 - rates[1])) / (1 + correlation.sum(axis=1))
-        margin = (cast * fired / (1 + cast @ correlation)).sum(axis=1) + (1 - cast) @ silent \
-            + np.log(prior / (1 - prior))
-        updated = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+        evidence = (cast * fired / (1 + cast @ correlation)).sum(axis=1) + (1 - cast) @ silent
+        updated = _probability(evidence + np.log(share / (1 - share)))
         if np.abs(updated - posterior).max() < 1e-4:
             break
         posterior = updated
-    return posterior
+    return evidence
 
 
-def _fit_linear(cast: np.ndarray, targets: np.ndarray, penalty: float = 0.3) -> tuple[np.ndarray, float]:
+def _fit_linear(cast: np.ndarray, targets: np.ndarray, penalty: float = 0.1) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps; votes count for toxicity or not at all."""
     design = np.concatenate([cast, np.ones((len(cast), 1), np.float32)], axis=1).astype(np.float64)
     ridge = np.full(design.shape[1], penalty)

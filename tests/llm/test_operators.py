@@ -25,7 +25,7 @@ from genehood.llm.packing import encode_texts, pack_pieces, plan_sequences, toke
 from genehood.llm.quality import fit_discriminant, score_quality
 from genehood.llm.sharding import communication_matrix, shuffle_into_shards
 from genehood.llm.similarity import drop_near_duplicates, linked_pairs, similar_documents
-from genehood.llm.toxicity import fit_toxicity, score_toxicity
+from genehood.llm.toxicity import fit_toxicity, label_model, score_toxicity
 from genehood.session import fresh_dir
 
 DOCS = "doc_id long, text string, source string"
@@ -50,6 +50,9 @@ def test_license_expressions():
     assert evaluate("gpl-2.0 with classpath-exception-2.0") == ({"gpl-2"}, 0.4)
     assert evaluate("((mit") == ({"mit"}, 0.95)
     assert evaluate("and or )") == (set(), 0.0)
+    assert evaluate("see the license file")[0] == set()
+    assert evaluate("mitten or misc or bsd-3-clause")[0] == {"bsd-3-clause"}
+    assert evaluate("LicenseRef-Acme and MIT") == ({"licenseref-acme", "mit"}, 0.2)
 
 
 def test_similar_documents_match_brute_force(spark):
@@ -163,6 +166,34 @@ def test_neighbours_reach_recall(spark, width):
     assert len(found) == 30 and right >= 0.9 * 300
 
 
+def test_neighbours_have_the_length_of_their_query(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0, 3.0]), (2, [1.0]), (3, [3.0, 1.0]), (4, [0.1, 0.7]), (5, [1e30, 2e30]), (20, [5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(build_index(table), table.where("vec_id % 20 = 0"), 5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [
+        (0, 1, 5, 5e30), (0, 2, 3, 5.0), (0, 3, 4, 0.1 + 2 * 0.7), (20, 1, 2, 5.0)]
+    assert search(build_index(table.limit(0)), table, 5).count() == 0
+
+
+def test_votes_alone_tell_the_classes():
+    """Made-up votes: twelve voters of unlike accuracy, one of them copied five times."""
+    random_votes = np.random.default_rng(3)
+    toxic = random_votes.random(4000) < 0.2
+    right, wrong = random_votes.uniform(0.3, 0.8, 12), random_votes.uniform(0.0, 0.03, 12)
+    cast = (random_votes.random((4000, 12)) < np.where(toxic[:, None], right, wrong)).astype(np.float32)
+    cast = np.concatenate([cast, np.repeat(cast[:, :1], 5, axis=1)], axis=1)
+    told = label_model(cast, 0.2) + np.log(0.2 / 0.8) > 0
+    assert (told == toxic).mean() > 0.98
+
+
+def test_insults_are_toxic_without_any_labels(spark):
+    """Made-up texts."""
+    model = fit_toxicity(spark.createDataFrame([], "text string, toxic int"), "toxic")
+    texts = ["you are such an idiot", "What an id*ot, just shut up", "a calm day", "", None]
+    scores = model.score([text and text.encode() for text in texts])
+    assert (scores[:2] > 0.7).all() and (scores[2:] < 0.3).all()
+
+
 def test_packing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
@@ -223,6 +254,8 @@ def test_shards_are_exact_and_uniform(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sorted(r.id for r in found) == list(range(1003))
     assert shuffle_into_shards(rows.limit(0), 10).count() == 0
+    clashing = shuffle_into_shards(rows.select("id", F.lit(99).alias("Slot"), F.lit(99).alias("shard")), 10)
+    assert clashing.columns == ["id", "shard", "slot"] and clashing.agg(F.max("shard")).first()[0] == 9
     sent = communication_matrix([2 * 10**9, 10**6], [10**9, 10**9 + 10**6], 1)
     assert sent.sum(axis=1).tolist() == [2 * 10**9, 10**6] and sent.sum(axis=0).tolist() == [10**9, 10**9 + 10**6]
 
