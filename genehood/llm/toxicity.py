@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ LEXICON = ("clown", "disgusting", "dumb", "idiot", "imbecile", "loser", "moron",
 _INSULT = "(?:" + "|".join(LEXICON) + ")"
 
 #: Ways of insulting that a single word does not show; each votes when it occurs anywhere in a text.
+#: The first ``WITH_INSULT`` hold a word of the lexicon, so texts without one need no search for them.
+WITH_INSULT = 2
 PATTERNS = tuple(re.compile(pattern.encode(), re.IGNORECASE) for pattern in (
     rf"\b(?:you|you're|tu|t'es|du|eres) (?:\w+ ){{0,3}}?{_INSULT}\b",  # said to someone
     rf"\b{_INSULT}\W+(?:\w+\W+)?{_INSULT}\b",  # several in a row
@@ -59,13 +62,22 @@ def _probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+@cache
+def _lexicon() -> np.ndarray:
+    """Hashes of the lexicon's words."""
+    return np.unique(split_words([word.encode() for word in LEXICON]).hashes)
+
+
 def votes(texts: list[bytes | None], voters: np.ndarray) -> np.ndarray:
     """Which voters (sorted hashes, then ``PATTERNS``) find their word, stem or pattern in each whole text."""
     cast = np.zeros((len(texts), len(voters) + len(PATTERNS)), np.float32)
-    for row, text in enumerate(texts):
-        cast[row, len(voters):] = [pattern.search(text or b"") is not None for pattern in PATTERNS]
     words = split_words(texts, PUNCTUATION, STEMS)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    insulting = set(owner[np.isin(words.hashes, _lexicon())].tolist())
+    for row, text in enumerate(texts):
+        for turn, pattern in enumerate(PATTERNS):
+            if turn >= WITH_INSULT or row in insulting:
+                cast[row, len(voters) + turn] = pattern.search(text or b"") is not None
     for hashes in (words.hashes, *words.prefixes) if len(voters) else ():
         at = np.minimum(np.searchsorted(voters, hashes), len(voters) - 1)
         hit = voters[at] == hashes
@@ -90,7 +102,7 @@ def fit_toxicity(labelled: DataFrame, label_col: str, text_col: str = "text", vo
     if total > max_rows:
         share = int((1 << 31) * 0.97 * max_rows / total)
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 31)) < share)
-    known = np.unique(split_words([w.encode() for w in LEXICON]).hashes)
+    known = _lexicon()
     chosen = np.unique(np.concatenate([known, _telling_stems(rows, voters)]))
     cast, labels = _cast_votes(rows, chosen)
     if not len(labels) or labels.min() == labels.max():
