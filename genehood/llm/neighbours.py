@@ -1,4 +1,9 @@
-"""Approximate nearest neighbours by inner product over sharded, robustly pruned graphs."""
+"""Nearest neighbours by inner product over sharded, robustly pruned graphs.
+
+A search of a graph finds most of a query's nearest vectors, but fewer where lengths differ much
+or vectors lie in tight groups.  Its answer is therefore checked: the score that it reached rules
+out most cells of the shard, and vectors of the other cells are compared with the query.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +21,9 @@ BEAM = 64
 #: An edge is dropped if a kept neighbour is this much nearer to its end than the vector itself.
 RELAXATION = 1.2
 
+#: Cells of a shard that the check of an answer opens or rules out as a whole.
+CELLS = 64
+
 #: Tasks that build or search graphs at most; each works on one graph after another.
 MAX_TASKS = 10_000
 
@@ -24,8 +32,9 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     """One row per shard: its vectors, the graph over them and the ids behind each vector.
 
     Rows are dealt to shards of about ``SHARD_ROWS`` by a hash of the id; every valid row is
-    indexed.  A shard holds vectors of one length, since others have no inner product.  Ids or vectors that are null, and vectors that are zero or hold null or
-    non-finite numbers, take no part.  Equal vectors share one node of a graph.
+    indexed.  A shard holds vectors of one length, since others have no inner product.
+    Ids or vectors that are null, and vectors that are zero or hold null or non-finite numbers,
+    take no part.  Equal vectors share one node of a graph.
     """
     rows = valid_vectors(vectors, id_col, vector_col)
     shards = max(1, -(-rows.count() // SHARD_ROWS))
@@ -201,6 +210,45 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam
     return nodes, distance
 
 
+def make_cells(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """The members, centre and radius of every cell; a point lies in the cell of the nearest of ``CELLS`` points."""
+    pivots = points[::-(-len(points) // CELLS)]
+    nearest = ((pivots**2).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1)
+    cells = []
+    for number in np.unique(nearest):
+        members = np.flatnonzero(nearest == number)
+        centre = points[members].mean(axis=0)
+        cells.append((members, centre, np.sqrt(((points[members] - centre)**2).sum(axis=1).max())))
+    return cells
+
+
+def complete(points: np.ndarray, cells: list, queries: np.ndarray, found: np.ndarray, k: int) -> list[np.ndarray]:
+    """For each query the ``k`` nodes of largest inner product, and all that tie with the last.
+
+    ``found`` are the nodes that a graph search reached, -1 where there are fewer.  A cell is
+    opened for the queries to which it may hold a node as near as the ``k``-th of those.
+    """
+    scores = np.full((len(queries), len(points)), -np.inf)
+    rows, at = np.nonzero(found >= 0)
+    scores[rows, found[rows, at]] = np.einsum("ij,ij->i", queries[rows], points[found[rows, at]])
+    reached = np.sort(np.where(found >= 0, np.take_along_axis(scores, np.maximum(found, 0), axis=1), -np.inf), axis=1)
+    lengths = np.sqrt((queries**2).sum(axis=1))
+    # More than the rounding of any sum here.
+    slack = 8 * (points.shape[1] + 8) * np.finfo(float).eps * lengths * np.sqrt((points**2).sum(axis=1).max())
+    floor = (reached[:, -k] if found.shape[1] >= k else np.full(len(queries), -np.inf)) - slack
+    for members, centre, radius in cells:
+        open_to = np.flatnonzero(queries @ centre + lengths * radius + slack >= floor)
+        if len(open_to):
+            scores[np.ix_(open_to, members)] = queries[open_to] @ points[members].T
+    nearest = []
+    for score, least, margin in zip(scores, floor, slack):
+        nodes = np.flatnonzero((score >= least) & (score > -np.inf))
+        if len(nodes) > k:
+            nodes = nodes[score[nodes] >= np.partition(score[nodes], -k)[-k] - margin]
+        nearest.append(nodes)
+    return nearest
+
+
 def _search_shard(asked: pa.Table, graphs: pa.Table, k: int) -> pa.Table:
     schema = pa.schema([("query_id", pa.int64()),
                         ("hits", pa.list_(pa.struct([("score", pa.float64()), ("id", pa.int64())])))])
@@ -213,14 +261,16 @@ def _search_shard(asked: pa.Table, graphs: pa.Table, k: int) -> pa.Table:
     stored = graphs.column("vectors")[0].as_py()
     points = np.frombuffer(stored, f"f{len(stored) // (len(ends) * width)}").reshape(-1, width)
     starts = ends - np.diff(ends, prepend=0)
-    lifted = lift(points)
+    lifted, scaled = lift(points), _scaled(points).astype(np.float64)
+    cells = make_cells(scaled)
     own, queries = asked.column("id").to_numpy(), _matrix(asked.column("vector"))
     answers = []
     for low in range(0, len(queries), 1024):
         part = queries[low:low + 1024]
         found, _ = beam_search(lifted, graph, np.pad(_scaled(part, 1).astype(np.float32), ((0, 0), (0, 1))), max(BEAM, k + 1))
-        for query, node, self_id in zip(part.astype(np.float64), found, own[low:low + 1024]):
-            node = node[node >= 0]
+        # One more than asked for, since a query may find itself.
+        nearest = complete(scaled, cells, _scaled(part, 1).astype(np.float64), found, k + 1)
+        for query, node, self_id in zip(part.astype(np.float64), nearest, own[low:low + 1024]):
             score = points[node].astype(np.float64) @ query
             copies = np.minimum(ends[node] - starts[node], k + 1)
             score = np.repeat(score, copies)

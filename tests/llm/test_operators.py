@@ -166,6 +166,24 @@ def test_neighbours_reach_recall(spark, width):
     assert len(found) == 30 and right >= 0.9 * 300
 
 
+@pytest.mark.parametrize("kind", ["one long vector", "tight groups", "unlike lengths"])
+def test_neighbours_are_found_among_uneven_vectors(spark, kind):
+    random_numbers = np.random.default_rng(4)
+    vectors = random_numbers.normal(size=(1000, 24))
+    if kind == "one long vector":
+        vectors[3] *= 1e5
+    elif kind == "tight groups":
+        vectors = random_numbers.normal(size=(10, 24))[np.arange(1000) % 10] + 0.001 * vectors
+    else:
+        vectors *= np.exp(2 * random_numbers.normal(size=(1000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = search(build_index(table), table.where("vec_id % 20 = 0"), 20).collect()
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [
+        (query, rank, vec) for query in range(0, 1000, 20) for rank, vec in enumerate(np.argsort(-exact[query])[:20].tolist(), 1)]
+
+
 def test_neighbours_have_the_length_of_their_query(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0, 3.0]), (2, [1.0]), (3, [3.0, 1.0]), (4, [0.1, 0.7]), (5, [1e30, 2e30]), (20, [5.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
