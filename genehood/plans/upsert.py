@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from genehood.session import writer_tasks
+
 MARKER = "_marker"
 
 
@@ -31,7 +33,7 @@ def merge_genomes(rows: DataFrame, genomes: DataFrame, table_dir: str) -> None:
         "genome", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in payload],
         F.lit(True).alias(MARKER))
     (data.unionByName(markers)
-         .repartition("genome")
+         .repartition(writer_tasks(rows.sparkSession), "genome")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("genome").parquet(table_dir))
 

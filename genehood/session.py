@@ -52,6 +52,15 @@ def remove_dir(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """How many tasks write a table of many small files.
+
+    Given to ``repartition``, it keeps adaptive execution from merging partitions by their bytes,
+    which would leave the creation of all files to one task.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

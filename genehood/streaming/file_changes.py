@@ -56,20 +56,23 @@ def _merged(folder: str, schema: T.StructType, changes: DataFrame, rows: DataFra
     announced = changes.where("line_no IS NULL").select("genome", "path", "generation")
     new = rows.unionByName(announced, allowMissingColumns=True).select(*schema.fieldNames())
     old = read_genome_table_if_any(new.sparkSession, folder, schema).join(genomes, "genome", "left_semi")
-    every = old.select(*schema.fieldNames()).unionByName(new)
+    every = old.select(*schema.fieldNames()).unionByName(new).persist()
     latest = every.groupBy("path").agg(F.max("generation").alias("generation"))
     # Computed before it replaces the partitions that it is read from.
     kept = materialize(every.join(latest, ["path", "generation"], "left_semi")
                             .dropDuplicates(["path", "line_no"]).select(*schema.fieldNames()))
+    every.unpersist()
     merge_genomes(kept, genomes, folder)
     return kept.where("line_no IS NOT NULL")
 
 
 def apply_changes(batch: DataFrame, batch_id: int, labels: DataFrame, tables: MaintainedTables, threshold: int) -> None:
     """Apply one micro-batch of file changes to the stored tables."""
-    is_hits = F.col("path").rlike(HIT_FILE)
+    is_hits = F.contains("path", F.lit(".hmmtbl")) & F.col("path").rlike(HIT_FILE)
     genome = F.when(is_hits, genome_of_path(F.col("path"), "hits")).otherwise(genome_of_path(F.col("path"), "proteins"))
-    changes = batch.withColumn("genome", genome).persist()
+    # Sequence lines, most of every protein file, tell nothing about a gene's place.
+    telling = F.col("line_no").isNull() | F.col("line").startswith(">") | is_hits
+    changes = batch.where(telling).withColumn("genome", genome).persist()
     genomes = materialize(changes.select("genome").distinct())
     lines = changes.where("line_no IS NOT NULL AND NOT coalesce(withdrawn, false)")
 

@@ -94,6 +94,15 @@ def test_merges_replace_whole_genomes(spark, tables, tmp_path):
     assert "gB" not in {r.genome for r in read_genome_table(spark, table, schemas.SUMMARY).collect()}
 
 
+def test_small_files_of_many_genomes_are_written_by_several_tasks(spark, tmp_path):
+    genomes = spark.range(40).selectExpr("concat('g', id) AS genome", "id AS record_no")
+    rows = genomes.selectExpr("genome", "'c_1' AS protein", "1L AS start_bp", "9L AS end_bp", "1 AS strand", "record_no")
+    merge_genomes(rows, genomes, f"{tmp_path}/merged")
+    for table in ("merged",):
+        files = list((tmp_path / table).glob("*/part-*"))
+        assert len(files) == 40 and len({file.name.split("-")[1] for file in files}) > 4, table
+
+
 def test_gene_call_stream_appends_each_file_once(spark, tables, tmp_path):
     source, sink, ck = (str(tmp_path / n) for n in ("src", "sink", "ck"))
     lines_df(spark, _faa(["gA"])).write.parquet(f"{source}/1")
