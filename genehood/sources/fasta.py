@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from genehood.functions.text import rstrip_ws
 from genehood.operators.ordered import DEFAULT_BLOCK
-from genehood.session import materialize
+from genehood.session import materialize, writer_tasks
 from genehood.sources.tables import file_lines
 
 WRAP_WIDTH = 75
@@ -173,7 +173,7 @@ def write_fasta_files(
     ``replace_partitions`` only the values present in ``proteins`` are replaced.
     """
     writer = (proteins.select(key, *order, fasta_text(proteins, name, width).alias("text"))
-                      .repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+                      .repartitionByRange(writer_tasks(proteins.sparkSession), key, *order).sortWithinPartitions(key, *order)
                       .select(key, "text")
                       .write.mode("overwrite").partitionBy(key))
     if replace_partitions:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from genehood.session import writer_tasks
+
 #: Characters that would end a field or a line, and what stands for them.
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 NULL = r"\N"
@@ -77,10 +79,11 @@ def write_tsv_per_value(df: DataFrame, out_dir: str, key: str, names: Mapping[st
     columns = [c for c in df.columns if c not in (key, order)]
     header, line = _lines(df, columns, names or {})
     chunk = F.floor(F.col(order) / F.lit(PARTITION_CHUNK)) if order else F.lit(0)
-    place = F.row_number().over(Window.partitionBy(key, "_chunk").orderBy("_order"))
+    together = (key, "_chunk") if order else (key,)
+    place = F.row_number().over(Window.partitionBy(*together).orderBy("_order"))
     (df.select(key, chunk.cast("long").alias("_chunk"), (F.col(order) if order else F.lit(0)).alias("_order"),
                line.alias("_line"))
-       .repartition(key, "_chunk").withColumn("_place", place)
+       .repartition(writer_tasks(df.sparkSession), *together).withColumn("_place", place)
        .sortWithinPartitions(key, "_chunk", "_place")
        .select(key, F.when(F.col("_place") == 1, F.concat(header, F.lit("\n"), "_line")).otherwise(F.col("_line")).alias("value"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).text(out_dir))

@@ -13,7 +13,9 @@ from genehood.operators.hits import locate_hits
 from genehood.plans import run as run_plan
 from genehood.plans.analysis import Analysis
 from genehood.plans.upsert import merge_genomes, read_genome_table
+from genehood.sources.fasta import write_fasta_files
 from genehood.sources.gene_tables import BUCKETS, store_gene_table
+from genehood.sources.orf_tables import write_orf_tables
 from genehood.sources.tables import file_lines
 from genehood.streaming.file_changes import CHANGES, read_maintained_summary, start_change_stream
 from genehood.streaming.gene_calls import start_gene_call_stream
@@ -98,7 +100,9 @@ def test_small_files_of_many_genomes_are_written_by_several_tasks(spark, tmp_pat
     genomes = spark.range(40).selectExpr("concat('g', id) AS genome", "id AS record_no")
     rows = genomes.selectExpr("genome", "'c_1' AS protein", "1L AS start_bp", "9L AS end_bp", "1 AS strand", "record_no")
     merge_genomes(rows, genomes, f"{tmp_path}/merged")
-    for table in ("merged",):
+    write_orf_tables(rows, f"{tmp_path}/orfs", order="record_no")
+    write_fasta_files(rows.selectExpr("genome", "protein", "'MA' AS sequence", "genome AS path", "record_no"), f"{tmp_path}/proteins")
+    for table in ("merged", "orfs", "proteins"):
         files = list((tmp_path / table).glob("*/part-*"))
         assert len(files) == 40 and len({file.name.split("-")[1] for file in files}) > 4, table
 
