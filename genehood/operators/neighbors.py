@@ -121,9 +121,9 @@ def codirectional_clusters(annotated: DataFrame, t: int = 2, block: int = ORDINA
     starts = F.when(F.col("_prev").isNull() | (gap > t) | (F.col("strand") != F.col("_prev_strand")),
                     F.col("protein_id"))
     tagged = carry_forward_max(with_prev.drop("_next"), SCAFFOLD, "protein_id", starts, "run_start", block)
-    return (tagged.groupBy("genome", "scaffold", "run_start")
-                  .agg(F.first("strand").alias("strand"),
-                       F.min("protein_id").alias("first_protein_id"),
+    # A gene called on both strands may end one run and start another.
+    return (tagged.groupBy("genome", "scaffold", "run_start", "strand")
+                  .agg(F.min("protein_id").alias("first_protein_id"),
                        F.max("protein_id").alias("last_protein_id"),
                        F.count(F.lit(1)).alias("n_rows"),
                        F.count_distinct("protein_id").alias("n_proteins"),

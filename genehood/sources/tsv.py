@@ -129,7 +129,8 @@ def read_named_tsv(
     headers = (lines.where("_start = 0").groupBy("path").agg(F.min_by("_line", "_at").alias("_header"))
                     .withColumn("_names", names)
                     .withColumn("_names", F.when(F.size(lacking) == 0, F.col("_names")).otherwise(F.raise_error(
-                        F.concat(F.lit("no column "), F.array_join(lacking, ", "), F.lit(" in "), "path")).cast("array<string>"))))
+                        F.concat(F.when(F.size(lacking) == len(wanted) - len(optional), "no header, ").otherwise(""),
+                                 F.lit("no column "), F.array_join(lacking, ", "), F.lit(" in "), "path")).cast("array<string>"))))
     blank = (F.col("_line") == "") & (F.size("_names") > 1)
     rows = (lines.select("path", "_line").join(headers, "path").where((F.col("_line") != F.col("_header")) & ~blank)
                  .withColumn("_fields", F.split("_line", "\t", -1)))

@@ -1,7 +1,7 @@
 """Streaming hit tables: the neighbour-filtered summary updated as hit files arrive.
 
 The source is a folder where line-table files (``path, line_no, line`` in
-Parquet) of raw hit tables land, each table whole in one file; ORFs and labels are static
+Parquet) of raw hit tables land, each table whole in one write; ORFs and labels are static
 tables.  Each micro-batch:
 
 1. parses its lines and quarantines malformed ones (per batch, replaced on a
@@ -36,8 +36,10 @@ STORED_HITS = T.StructType([T.StructField("genome", T.StringType()), T.StructFie
                              T.StructField("line_no", T.LongType())]
                            + schemas.HITS.fields[1:])
 
-#: When and with which file a line arrived.
+#: When a line arrived, and the write that brought it: its file's path without the number of the part.
 ARRIVED = "_arrived"
+WRITE = "_write"
+PART = r"/part-[0-9]+-([^/]*?)(-c[0-9]+)?(\.[^/]*)$"
 
 
 class HitStreamTables:
@@ -56,8 +58,8 @@ def process_hit_batch(batch: DataFrame, batch_id: int, orfs: DataFrame, labels:
     """Apply one micro-batch of hit-table lines to the stored tables."""
     spark = batch.sparkSession
     batch = batch.persist()
-    copies = batch.groupBy("path").agg(F.max(ARRIVED).alias(ARRIVED))
-    lines = batch.join(copies, ["path", ARRIVED], "left_semi")
+    copies = batch.groupBy("path").agg(F.max_by(WRITE, F.struct(ARRIVED, WRITE)).alias(WRITE))
+    lines = batch.join(copies, ["path", WRITE], "left_semi")
     parsed = split_hit_lines(lines).withColumn("genome", genome_of_path(F.col("path"), "hits"))
     (parsed.filter(~F.col("ok")).select("path", "line_no", "line", "n_fields", F.lit(batch_id).alias("batch_id"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -99,8 +101,9 @@ def start_hit_stream(
     reader = spark.readStream.schema(schemas.LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias(ARRIVED)
-    writer = (reader.parquet(source_dir).select("*", arrived).writeStream
+    arrived = (F.col("_metadata.file_modification_time").alias(ARRIVED),
+               F.regexp_replace("_metadata.file_path", PART, "/$1").alias(WRITE))
+    writer = (reader.parquet(source_dir).select("*", *arrived).writeStream
               .foreachBatch(lambda df, i: process_hit_batch(df, i, orfs, labels, tables, threshold))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
